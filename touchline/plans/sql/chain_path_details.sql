@@ -1,0 +1,35 @@
+-- Converting paths of the chain job with standard parameters (project 2,
+-- goal 5, sources adriver/bq/seizmik, window 2025-03-01..2025-04-01 UTC,
+-- lookback from 2019-07-01), over a view named hits.
+-- Formulated without running counts: every touch is grouped with the first
+-- conversion at or after it in journey order; a group closed by a conversion
+-- inside the window is a detail row.
+WITH t AS (
+  SELECT ClientID, HitTimeStamp AS ts, goal IS NOT NULL AND goal <> -1 AS conv,
+         CASE src
+           WHEN 'adriver' THEN (CASE WHEN adr_typenum = '0' THEN 'view' ELSE 'click' END)
+                || ':' || COALESCE(utm_source, 'null') || ' / ' || COALESCE(utm_medium, 'null') || ':' || adr_profile
+           WHEN 'seizmik' THEN 'seizmik_channel'
+           ELSE ga_sourcemedium END AS channel
+  FROM hits
+  WHERE ProjectID = 2 AND src IN ('adriver', 'bq', 'seizmik')
+    AND HitTimeStamp >= 1561939200000 AND HitTimeStamp < 1743465600000
+    AND (goal IS NULL OR goal IN (5, -1)) AND ClientID IS NOT NULL
+), cohort AS (
+  SELECT DISTINCT ClientID FROM t WHERE conv AND ts >= 1740787200000
+), pos AS (
+  SELECT t.*, row_number() OVER (PARTITION BY ClientID ORDER BY ts, conv, channel) AS p
+  FROM t SEMI JOIN cohort USING (ClientID)
+), closing AS (
+  SELECT *, min(CASE WHEN conv THEN p END) OVER (
+           PARTITION BY ClientID ORDER BY p ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS closer
+  FROM pos
+), grouped AS (
+  SELECT ClientID, closer,
+         max(CASE WHEN p = closer THEN ts END) AS closer_ts,
+         string_agg(channel, '=>' ORDER BY p) AS user_path,
+         string_agg(CAST(ts AS VARCHAR), '=>' ORDER BY p) AS timeline
+  FROM closing WHERE closer IS NOT NULL
+  GROUP BY ClientID, closer
+)
+SELECT ClientID, user_path, timeline FROM grouped WHERE closer_ts >= 1740787200000
