@@ -23,8 +23,12 @@ from touchline.sources import sinks
 
 
 def outcome_touches(hits: DataFrame, params: PathParams, *, clipped: bool = False) -> DataFrame:
-    """Touches from the window start on; ``clipped`` also stops them at the window end."""
-    return touches.select_touches(hits, params, "from_start_clipped" if clipped else "from_start")
+    """Touches from the window start on; ``clipped`` also stops them at the window end.
+
+    The outcome job takes a product name but applies no product filter, so
+    ad and mobile hits (which carry no product section) stay in its paths.
+    """
+    return touches.select_touches(hits, params.with_(product=None), "from_start_clipped" if clipped else "from_start")
 
 
 def outcome_paths(hits: DataFrame, params: PathParams, *, clipped: bool = False, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
