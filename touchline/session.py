@@ -9,6 +9,7 @@ turns on adaptive execution with skew-join splitting, and keeps the web UI off.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -56,3 +57,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     local = tempfile.mkdtemp(prefix="touchline-ckpt-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir() or local
+
+
+def state_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a job's own state (stream progress, staged tables, ledgers).
+
+    It lies under the session's checkpoint folder, which a cluster points at
+    shared storage. Only a local-mode session without one gets a local folder.
+    """
+    root = checkpoint_dir(spark)
+    if root is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for job state")
+        root = ensure_checkpoint_dir(spark)
+    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"

@@ -13,8 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+# CSV options that keep text exact: Spark's writer trims leading and trailing
+# spaces by default, which would merge channels such as "google / cpc " and
+# "google / cpc".
+CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def _csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("header", "true").csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+
+
+def read_report_csv(spark, path: str, schema: str) -> DataFrame:
+    """Read a report written by these writers, text kept exact."""
+    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
 
 
 def write_ranked_csv(ranked: DataFrame, path: str) -> None:
