@@ -105,3 +105,19 @@ def path_share(pivot: DataFrame, paths: DataFrame) -> DataFrame:
 def rank_outcomes(outcomes: DataFrame) -> DataFrame:
     """Most conversions first (nulls last), ties by path text."""
     return outcomes.orderBy(F.desc_nulls_last("true"), F.asc("paths"))
+
+
+def open_paths(numbered_all: DataFrame) -> DataFrame:
+    """Each client's touches after its last conversion, when its last touch is not one.
+
+    ``numbered_all`` is journeys numbered with the window start past every
+    touch, so ``carried`` is the client's total of conversions and the open
+    tail is the touches whose ``path_no`` reaches it.
+    """
+    tail = numbered_all.where(F.col("path_no") >= F.col("carried"))
+    g = tail.groupBy("ClientID").agg(
+        F.sort_array(F.collect_list(F.struct("step", "channel"))).alias("_s"),
+        F.min("HitTimeStamp").alias("open_since_ms"),
+        F.count(F.lit(1)).alias("touches"),
+    )
+    return g.select("ClientID", F.array_join(F.col("_s.channel"), STEP_SEPARATOR).alias("open_path"), "open_since_ms", "touches")

@@ -62,6 +62,7 @@ def run_bounds(params: PathParams, mode: str) -> tuple[int | None, int | None]:
     * ``from_start``: from the window start with no end; the outcome job.
     * ``from_start_clipped``: the report window, reached through the outcome
       job's rules.
+    * ``any_time``: no time bound at all (live tracking of open paths).
     """
     if mode == "lookback":
         lower = params.lookback_ms if params.lookback_ms is not None else params.start_ms
@@ -70,6 +71,8 @@ def run_bounds(params: PathParams, mode: str) -> tuple[int | None, int | None]:
         return params.start_ms, params.finish_ms
     if mode == "from_start":
         return params.start_ms, None
+    if mode == "any_time":
+        return None, None
     raise ValueError(f"unknown touch range: {mode}")
 
 

@@ -30,6 +30,7 @@ from touchline.session import state_dir
 from touchline.params import DEFAULT_LOOKBACK, TRANSIT_GOAL, day_start_ms
 from touchline.sources import hits as hit_io
 from touchline.sources import sinks
+from touchline.sources.fs import delete_own, exists
 from touchline.sources.requests import parse_requests, validate_requests
 
 # Runs broadcast to the hit scan when there are at most this many.
@@ -146,20 +147,13 @@ class BatchResult:
     remaining: list[str]
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 LEDGER_SCHEMA = T.StructType([T.StructField("run_name", T.StringType()), T.StructField("completed_at", T.TimestampType())])
 
 
 def completed_runs(spark: SparkSession, base: str) -> DataFrame:
     """The ledger of runs whose output is complete."""
     ledger = f"{base.rstrip('/')}/{LEDGER_DIR}"
-    fs, p = _hadoop_path(spark, ledger)
-    if not fs.exists(p):
+    if not exists(spark, ledger):
         return spark.createDataFrame([], LEDGER_SCHEMA)
     return spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
 
@@ -199,8 +193,7 @@ def run_batch(spark: SparkSession, data_dir: str, base: str, *, max_runs: int |
         spark.createDataFrame([(name,)], "run_name string").withColumn("completed_at", F.current_timestamp()).write.mode(
             "append"
         ).parquet(f"{base}/{LEDGER_DIR}")
-    fs, p = _hadoop_path(spark, staging)
-    fs.delete(p, True)
+    delete_own(spark, staging)
     return BatchResult(take, skipped, [n for n in todo_names if n not in take])
 
 

@@ -28,6 +28,7 @@ from touchline.params import PathParams, chain_params, day_start_ms
 from touchline.plans import chain
 from touchline.session import state_dir
 from touchline.sources import hits as hit_io
+from touchline.sources.fs import delete_own, exists
 
 # Number of hash buckets of the stored details table.
 DEFAULT_BUCKETS = 64
@@ -43,18 +44,6 @@ def _bucket(buckets: int):
     return F.pmod(F.xxhash64("ClientID"), F.lit(buckets)).cast("int")
 
 
-def _fs_delete(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _markers(buckets: DataFrame) -> DataFrame:
     return buckets.select(
         F.lit(None).cast("string").alias("ClientID"),
@@ -67,14 +56,14 @@ def _markers(buckets: DataFrame) -> DataFrame:
 def read_details(spark: SparkSession, store: str) -> DataFrame:
     """The stored detail rows (markers skipped), with their bucket."""
     path = f"{store}/{DETAILS}"
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return spark.createDataFrame([], DETAIL_SCHEMA)
     return spark.read.schema(DETAIL_SCHEMA).parquet(path).where(F.col("ClientID").isNotNull())
 
 
 def read_counts(spark: SparkSession, store: str) -> DataFrame:
     path = f"{store}/{COUNTS}"
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return spark.createDataFrame([], COUNT_SCHEMA)
     return spark.read.schema(COUNT_SCHEMA).parquet(path)
 
@@ -133,7 +122,7 @@ def refresh_store(
             f"{store}/{DETAILS}"
         )
         spark.read.schema(COUNT_SCHEMA).parquet(f"{stage}/counts").write.mode("overwrite").parquet(f"{store}/{COUNTS}")
-    _fs_delete(spark, stage)
+    delete_own(spark, stage)
     return n_touched
 
 
