@@ -87,11 +87,23 @@ def write_chain_outputs(
     *,
     single_details_file: bool = True,
 ) -> str:
-    """Write path details and ranked counts of one run; the details are computed once."""
+    """Write path details and ranked counts of one run; the details are computed once.
+
+    With a checkpoint folder set on the session the details are checkpointed
+    there first, otherwise they are persisted for the two writes.
+    """
     out = sinks.run_output_path(output_prefix, params.run_name)
     if details_path is None:
         sinks.write_ranked_csv(paths.rank_path_counts(paths.path_counts(details)), out)
         return out
+    spark = details.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        # A reliable checkpoint in the shared folder: both outputs read it, and a
+        # lost executor does not send the journeys back to be rebuilt.
+        stable = details.checkpoint(eager=True)
+        sinks.write_details_csv(stable, details_path, single_file=single_details_file)
+        sinks.write_ranked_csv(paths.rank_path_counts(paths.path_counts(stable)), out)
+        return out
     details = details.persist()
     try:
         sinks.write_details_csv(details, details_path, single_file=single_details_file)
