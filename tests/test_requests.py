@@ -113,12 +113,12 @@ def test_batch_equals_one_run_at_a_time(spark, sample_dir):
         )
         one = stacked.where(stacked["origin"].isin(*r["tables"])).drop("origin")
         want += [(r["run_name"], x["user_path"], x["count"]) for x in chain.chain_report(one, p).collect()]
-    got = [tuple(x) for x in batch.request_batch(spark, sample_dir).collect()]
+    got = [tuple(x) for x in batch.request_batch_counts(spark, sample_dir).collect()]
     assert sorted(map(norm, got)) == sorted(map(norm, want))
 
 
 def test_resume_after_stop_and_partial_write(spark, sample_dir, tmp_path):
-    expected = sorted(norm(tuple(r)) for r in batch.request_batch(spark, sample_dir).collect())
+    expected = sorted(norm(tuple(r)) for r in batch.request_batch_counts(spark, sample_dir).collect())
     base = str(tmp_path / "batch")
     first = batch.run_batch(spark, sample_dir, base, max_runs=2)
     assert len(first.completed) == 2 and first.remaining
@@ -135,6 +135,10 @@ def test_resume_after_stop_and_partial_write(spark, sample_dir, tmp_path):
     assert batch.run_batch(spark, sample_dir, base).completed == []
     got = sorted(norm(tuple(r)) for r in batch.read_batch_output(spark, sample_dir, base).collect())
     assert got == expected
+    rejected = spark.read.parquet(os.path.join(base, batch.REJECTED_DIR))
+    invalid = batch.request_validation(spark, sample_dir).where("NOT valid")
+    assert rejected.count() == invalid.count() > 0
+    assert rejected.where("error IS NULL").count() == 0
 
 
 def test_resumed_query_equals_batch(spark, sample_dir):

@@ -37,6 +37,7 @@ from touchline.sources.requests import parse_requests, validate_requests
 BROADCAST_RUNS_LIMIT = 10_000
 
 LEDGER_DIR = "_completed_runs"
+REJECTED_DIR = "_rejected_requests"
 DETAILS_DIR = "_details"
 STAGING_DIR = "_staging"
 RUN_KEYS = ("run_name", "ClientID")
@@ -131,8 +132,8 @@ def hits_with_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Path counts of every valid request's run, computed together."""
+def request_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Path counts of every valid request's run, computed together (nothing written)."""
     runs = batch_runs(read_requests(spark, data_dir))
     return batch_counts(hits_with_origin(spark, data_dir), runs)
 
@@ -161,6 +162,8 @@ def completed_runs(spark: SparkSession, base: str) -> DataFrame:
 def run_batch(spark: SparkSession, data_dir: str, base: str, *, max_runs: int | None = None) -> BatchResult:
     """Run every valid request not yet completed, writing counts and details per run.
 
+    Rejected requests are written with their reasons to ``<base>/_rejected_requests``.
+
     The paths of all chosen runs are computed in one plan and staged once as
     a Parquet table partitioned by run (a written table cuts the lineage, so
     a lost executor costs a stage, not the batch). Each run's details and
@@ -171,7 +174,11 @@ def run_batch(spark: SparkSession, data_dir: str, base: str, *, max_runs: int |
     run-name order.
     """
     base = base.rstrip("/")
-    runs = batch_runs(read_requests(spark, data_dir))
+    requests = read_requests(spark, data_dir)
+    validate_requests(requests).where(~F.col("valid")).select("request_id", "error").write.mode("overwrite").parquet(
+        f"{base}/{REJECTED_DIR}"
+    )
+    runs = batch_runs(requests)
     done = completed_runs(spark, base).select("run_name").distinct()
     todo = runs.join(done, "run_name", "left_anti")
     todo_names = sorted(r["run_name"] for r in todo.select("run_name").collect())
@@ -215,10 +222,17 @@ def resumed_request_batch(spark: SparkSession, data_dir: str, first_runs: int =
 
     Both invocations write to one fresh folder under the session's state
     folder; the result is what the run folders hold at the end, which equals
-    :func:`request_batch` however the work was split.
+    :func:`request_batch_counts` however the work was split.
     """
     base = state_dir(spark, "request-batch")
     run_batch(spark, data_dir, base, max_runs=first_runs)
     while run_batch(spark, data_dir, base).remaining:
         pass
     return read_batch_output(spark, data_dir, base)
+
+
+def request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole request batch into a fresh folder and return the counts its runs wrote."""
+    base = state_dir(spark, "request-batch")
+    run_batch(spark, data_dir, base)
+    return read_batch_output(spark, data_dir, base)

@@ -15,6 +15,7 @@ from touchline.functions.time import utc_day
 from touchline.operators import quality, touches
 from touchline.params import chain_params, day_start_ms, next_day
 from touchline.plans.standard import hits_conformed, read_current
+from touchline.session import state_dir
 from touchline.sources import hits as hit_io
 
 # The period covered by the current hit export.
@@ -27,8 +28,10 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hit_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    bad, _ = quality.split_quarantine(_raw(spark, data_dir))
-    return bad
+    """Write the set-aside rows and the clean hit table; return the set-aside rows as written."""
+    base = state_dir(spark, "quarantine")
+    quality.write_quarantine(_raw(spark, data_dir), f"{base}/quarantine", f"{base}/clean")
+    return spark.read.parquet(f"{base}/quarantine")
 
 
 def duplicate_hits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,9 @@ from touchline.functions.channels import KNOWN_SOURCES, channel_col
 from touchline.operators import journeys, paths, touches
 from touchline.params import PathParams, chain_params, outcome_params
 from touchline.plans import chain, outcome
+from touchline.session import state_dir
 from touchline.sources import hits as hit_io
+from touchline.sources import sinks
 
 
 def read_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,16 +123,27 @@ def chain_path_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return chain.chain_path_details(read_current(spark, data_dir), chain_params())
 
 
+def run_and_read_chain_report(spark: SparkSession, data_dir: str, params: PathParams) -> DataFrame:
+    """Run the whole chain job into a fresh folder and return the counts it wrote.
+
+    Reads the hit files with merged schemas, conforms them, writes the details
+    and the ranked counts under the run name, and reads the counts back.
+    """
+    base = state_dir(spark, "chain-job")
+    out = chain.run_chain_job(spark, hit_io.table_path(data_dir, "hits"), params, f"{base}/reports", f"{base}/details")
+    return sinks.read_report_csv(spark, out, "user_path string, count bigint")
+
+
 def chain_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return chain.chain_report(read_current(spark, data_dir), chain_params())
+    return run_and_read_chain_report(spark, data_dir, chain_params())
 
 
 def chain_report_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    return chain.chain_report(read_current(spark, data_dir), chain_params(product="cards"))
+    return run_and_read_chain_report(spark, data_dir, chain_params(product="cards"))
 
 
 def multi_goal_chain_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return chain.chain_report(read_current(spark, data_dir), chain_params(goals=(5, 7)))
+    return run_and_read_chain_report(spark, data_dir, chain_params(goals=(5, 7)))
 
 
 def deduplicated_chain_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +171,12 @@ def trim_to_window_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return outcome.outcome_report(read_stacked(spark, data_dir), outcome_params())
+    """Run the outcome job into a fresh folder and return the table it wrote."""
+    out = state_dir(spark, "outcome-job")
+    outcome.run_outcome_job(
+        spark, hit_io.table_path(data_dir, "hits"), hit_io.table_path(data_dir, "hit_archive"), outcome_params(), out
+    )
+    return sinks.read_report_csv(spark, out, "paths string, true bigint, false bigint, share double")
 
 
 def outcome_report_clipped(spark: SparkSession, data_dir: str) -> DataFrame:
