@@ -18,6 +18,7 @@ run stopped mid-write leaves no partial rows in the final output.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -36,6 +37,9 @@ from touchline.sources.requests import parse_requests, validate_requests
 # Runs broadcast to the hit scan when there are at most this many.
 BROADCAST_RUNS_LIMIT = 10_000
 
+# Runs whose outputs are written at the same time.
+WRITE_THREADS = 8
+
 LEDGER_DIR = "_completed_runs"
 REJECTED_DIR = "_rejected_requests"
 DETAILS_DIR = "_details"
@@ -156,7 +160,7 @@ def completed_runs(spark: SparkSession, base: str) -> DataFrame:
     ledger = f"{base.rstrip('/')}/{LEDGER_DIR}"
     if not exists(spark, ledger):
         return spark.createDataFrame([], LEDGER_SCHEMA)
-    return spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
+    return spark.read.schema(LEDGER_SCHEMA).option("recursiveFileLookup", "true").parquet(ledger)
 
 
 def run_batch(spark: SparkSession, data_dir: str, base: str, *, max_runs: int | None = None) -> BatchResult:
@@ -168,7 +172,8 @@ def run_batch(spark: SparkSession, data_dir: str, base: str, *, max_runs: int |
     a Parquet table partitioned by run (a written table cuts the lineage, so
     a lost executor costs a stage, not the batch). Each run's details and
     ranked counts are then written from the stage with Spark's overwrite
-    mode, and only then is the run added to the ledger; a run stopped before
+    mode (several runs at once, each to its own folders), and only then is
+    the run added to the ledger, one entry folder per run; a run stopped before
     that is rewritten whole on restart. ``max_runs`` bounds how many runs
     this invocation takes on; a later call continues with the rest, in
     run-name order.
@@ -192,14 +197,18 @@ def run_batch(spark: SparkSession, data_dir: str, base: str, *, max_runs: int |
     staging = f"{base}/{STAGING_DIR}/{uuid.uuid4().hex}"
     batch_details(hits_with_origin(spark, data_dir), chosen).write.partitionBy("run_name").parquet(staging)
     staged = spark.read.parquet(staging)
-    for name in take:
+
+    def write_run(name: str) -> None:
         out_dir = f"{base}/{out_paths[name].strip('/')}"
         rows = staged.where(F.col("run_name") == F.lit(name)).select("ClientID", "user_path", "timeline")
         sinks.write_details_csv(rows, f"{out_dir}/{DETAILS_DIR}/{name}")
         sinks.write_ranked_csv(paths.rank_path_counts(paths.path_counts(rows)), f"{out_dir}/{name}")
-        spark.createDataFrame([(name,)], "run_name string").withColumn("completed_at", F.current_timestamp()).write.mode(
-            "append"
-        ).parquet(f"{base}/{LEDGER_DIR}")
+        entry = spark.createDataFrame([(name,)], "run_name string").withColumn("completed_at", F.current_timestamp())
+        entry.coalesce(1).write.parquet(f"{base}/{LEDGER_DIR}/{uuid.uuid4().hex}")
+
+    # Runs write to separate folders, so their small write jobs can run side by side.
+    with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
+        list(pool.map(write_run, take))
     delete_own(spark, staging)
     return BatchResult(take, skipped, [n for n in todo_names if n not in take])
 
