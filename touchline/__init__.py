@@ -1,0 +1 @@
+"""Conversion-path analytics on Spark: channels, cohorts, journeys, paths and their reports."""

@@ -107,6 +107,16 @@ def number_journeys(
     )
 
 
+def pack_touches(touches: DataFrame) -> DataFrame:
+    """Add ``touch``: time, conversion flag and channel as one struct, in journey order of fields."""
+    return touches.withColumn("touch", F.struct(*JOURNEY_STRUCT))
+
+
+def trim_to_window_start(touches: DataFrame, start_ms: int) -> DataFrame:
+    """The outcome job's trim: every touch before the window start is dropped."""
+    return touches.where(F.col("HitTimeStamp") >= F.lit(start_ms))
+
+
 def order_touches(numbered: DataFrame) -> DataFrame:
     """Cohort touches with their 1-based journey step."""
     return numbered.select("ClientID", "step", *ORDER_COLUMNS)
@@ -128,13 +138,10 @@ def client_journeys(numbered: DataFrame) -> DataFrame:
     This gathers a client into one value, so it is meant for inspection and
     for clients of bounded size; the reports never build it.
     """
-    agg = numbered.groupBy("ClientID").agg(
-        F.sort_array(F.collect_list(F.struct("step", *JOURNEY_STRUCT))).alias("_j")
-    )
-    return agg.select(
-        "ClientID",
-        F.transform("_j", lambda e: F.struct(*[e[c].alias(c) for c in JOURNEY_STRUCT])).alias("journey"),
+    agg = pack_touches(numbered).groupBy("ClientID").agg(
+        F.sort_array(F.collect_list(F.struct("step", "touch"))).alias("_j")
     )
+    return agg.select("ClientID", F.transform("_j", lambda e: e["touch"]).alias("journey"))
 
 
 def journey_channels(journeys: DataFrame) -> DataFrame:

@@ -42,11 +42,19 @@ def render_timeline(times_col: str = "times") -> F.Column:
     return F.array_join(F.transform(times_col, lambda x: x.cast("string")), STEP_SEPARATOR)
 
 
+def path_timelines(paths: DataFrame) -> DataFrame:
+    """Each path's hit times joined with ``=>``, step for step with its channels."""
+    return paths.withColumn("timeline", render_timeline())
+
+
+def outcome_rows(paths: DataFrame) -> DataFrame:
+    """One row per path: ``status`` (converting or not) and the path text, as the outcome tables count them."""
+    return paths.select(F.col("converted").alias("status"), render_path().alias("paths"))
+
+
 def path_details(paths: DataFrame, keys: tuple[str, ...] = ("ClientID",)) -> DataFrame:
     """Converting paths as text: the journey key, user_path, timeline."""
-    return paths.where(F.col("converted")).select(
-        *keys, render_path().alias("user_path"), render_timeline().alias("timeline")
-    )
+    return path_timelines(paths.where(F.col("converted"))).select(*keys, render_path().alias("user_path"), "timeline")
 
 
 def non_converting_paths(paths: DataFrame) -> DataFrame:
@@ -73,9 +81,9 @@ def path_outcome_pivot(paths: DataFrame) -> DataFrame:
     the flag without the extra job that discovers pivot values. A count that
     would be 0 stays null, as in a pivot table.
     """
-    return paths.groupBy(render_path().alias("paths")).agg(
-        F.sum(F.when(F.col("converted"), F.lit(1))).cast("bigint").alias("true"),
-        F.sum(F.when(~F.col("converted"), F.lit(1))).cast("bigint").alias("false"),
+    return outcome_rows(paths).groupBy("paths").agg(
+        F.sum(F.when(F.col("status"), F.lit(1))).cast("bigint").alias("true"),
+        F.sum(F.when(~F.col("status"), F.lit(1))).cast("bigint").alias("false"),
     )
 
 

@@ -44,15 +44,35 @@ def filter_product(hits: DataFrame, product: str | None) -> DataFrame:
     return hits.where(F.col("ga_location") == F.lit(product))
 
 
+def filter_report_window(hits: DataFrame, params: PathParams) -> DataFrame:
+    """Keep ``start <= HitTimeStamp < finish`` (both local midnights of the run's zone)."""
+    return filter_time(hits, params.start_ms, params.finish_ms)
+
+
+def filter_lookback_window(hits: DataFrame, params: PathParams) -> DataFrame:
+    """Keep ``lookback <= HitTimeStamp < finish``; the report window when the lookback is off."""
+    return filter_time(hits, *run_bounds(params, "lookback"))
+
+
 def goal_or_transit() -> Column:
     return F.coalesce(F.col("goal"), F.lit(TRANSIT_GOAL)).alias("goal")
 
 
+def fill_transit_goal(hits: DataFrame) -> DataFrame:
+    """Show a missing goal as -1, the transit goal."""
+    return hits.withColumn("goal", goal_or_transit())
+
+
 def filter_goals(hits: DataFrame, goals) -> DataFrame:
     """Keep target-goal and transit hits; a null goal counts as transit."""
     return hits.where(F.col("goal").isNull() | F.col("goal").isin(*goals, TRANSIT_GOAL))
 
 
+def flag_conversions(hits: DataFrame) -> DataFrame:
+    """Mark every remaining hit with a goal other than transit as a conversion."""
+    return hits.withColumn("is_conversion", F.coalesce(F.col("goal"), F.lit(TRANSIT_GOAL)) != F.lit(TRANSIT_GOAL))
+
+
 def run_bounds(params: PathParams, mode: str) -> tuple[int | None, int | None]:
     """Time range of the touches a run uses.
 
@@ -90,13 +110,8 @@ def select_touches(hits: DataFrame, params: PathParams, mode: str = "lookback",
     t = filter_goals(t, params.goals)
     if not keep_null_clients:
         t = t.where(F.col("ClientID").isNotNull())
-    return t.select(
-        "ClientID",
-        "HitTimeStamp",
-        goal_or_transit(),
-        (F.coalesce(F.col("goal"), F.lit(TRANSIT_GOAL)) != F.lit(TRANSIT_GOAL)).alias("is_conversion"),
-        channel_col(strict=True).alias("channel"),
-    )
+    t = flag_conversions(fill_transit_goal(t))
+    return t.select("ClientID", "HitTimeStamp", "goal", "is_conversion", channel_col(strict=True).alias("channel"))
 
 
 def converting_clients(hits: DataFrame, params: PathParams) -> DataFrame:
@@ -106,7 +121,7 @@ def converting_clients(hits: DataFrame, params: PathParams) -> DataFrame:
     """
     t = filter_project(hits, params.project_id)
     t = filter_sources(t, params.sources)
-    t = filter_time(t, params.start_ms, params.finish_ms)
+    t = filter_report_window(t, params)
     t = filter_product(t, params.product)
     return t.where(F.col("goal").isin(*params.goals) & F.col("ClientID").isNotNull()).select("ClientID").distinct()
 
@@ -115,7 +130,7 @@ def cohort_size(hits: DataFrame, params: PathParams) -> DataFrame:
     """One row: the number of cohort clients and of their in-window conversion hits."""
     t = filter_project(hits, params.project_id)
     t = filter_sources(t, params.sources)
-    t = filter_time(t, params.start_ms, params.finish_ms)
+    t = filter_report_window(t, params)
     t = filter_product(t, params.product)
     t = t.where(F.col("goal").isin(*params.goals) & F.col("ClientID").isNotNull())
     return t.agg(F.count_distinct("ClientID").alias("clients"), F.count(F.lit(1)).alias("conversions"))

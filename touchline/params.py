@@ -11,7 +11,7 @@ filters that reach Spark are plain long literals that Parquet can push down.
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
 from zoneinfo import ZoneInfo
 
@@ -71,7 +71,6 @@ class PathParams:
     product: str | None = None
     lookback_start: str | None = DEFAULT_LOOKBACK
     tz: str = "UTC"
-    extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "goals", tuple(int(g) for g in self.goals))

@@ -28,7 +28,8 @@ def outcome_touches(hits: DataFrame, params: PathParams, *, clipped: bool = Fals
     The outcome job takes a product name but applies no product filter, so
     ad and mobile hits (which carry no product section) stay in its paths.
     """
-    return touches.select_touches(hits, params.with_(product=None), "from_start_clipped" if clipped else "from_start")
+    t = journeys.trim_to_window_start(touches.select_touches(hits, params.with_(product=None), "any_time"), params.start_ms)
+    return touches.filter_time(t, None, params.finish_ms) if clipped else t
 
 
 def outcome_paths(hits: DataFrame, params: PathParams, *, clipped: bool = False, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
