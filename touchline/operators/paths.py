@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.params import STEP_SEPARATOR
+from touchline.session import checkpoint_ready
 
 
 def converting_paths(numbered: DataFrame, *, keys: tuple[str, ...] = ("ClientID",), renumber: bool = True) -> DataFrame:
@@ -95,14 +96,19 @@ def total_conversions(paths: DataFrame) -> DataFrame:
     )
 
 
-def path_share(pivot: DataFrame, paths: DataFrame) -> DataFrame:
+def path_share(pivot: DataFrame) -> DataFrame:
     """Add each path's share of all converting paths.
 
-    The denominator is a one-row aggregate, so crossing it with the pivot is a
-    broadcast of exactly one row; no unpartitioned window is needed.
+    The pivot has one row per distinct path text and is used twice (its rows
+    and its total), so it is checkpointed once to the session's checkpoint
+    folder; otherwise Spark would rebuild every journey for the total. The
+    denominator is the sum of ``true``, a one-row aggregate crossed with the
+    pivot as a broadcast of exactly one row.
     """
-    total = paths.agg(F.count_if(F.col("converted")).alias("_total"))
-    return pivot.crossJoin(F.broadcast(total)).select(
+    checkpoint_ready(pivot.sparkSession)
+    stable = pivot.checkpoint(eager=True)
+    total = stable.agg(F.sum("true").alias("_total"))
+    return stable.crossJoin(F.broadcast(total)).select(
         "paths",
         "true",
         "false",

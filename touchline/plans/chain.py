@@ -21,6 +21,7 @@ from touchline.operators import journeys, paths, touches
 from touchline.operators.journeys import DEFAULT_BUCKET_MS
 from touchline.params import PathParams
 from touchline.sources import hits as hit_io
+from touchline.session import checkpoint_dir, checkpoint_ready
 from touchline.sources import sinks
 
 
@@ -55,7 +56,7 @@ def chain_report(hits: DataFrame, params: PathParams, **kw) -> DataFrame:
 def chain_outcomes(hits: DataFrame, params: PathParams, **kw) -> DataFrame:
     """Outcome table over the chain job's journeys: paths, true, false, share."""
     p = chain_paths(hits, params, **kw)
-    return paths.path_share(paths.path_outcome_pivot(p), p)
+    return paths.path_share(paths.path_outcome_pivot(p))
 
 
 def run_chain_job(
@@ -97,7 +98,8 @@ def write_chain_outputs(
         sinks.write_ranked_csv(paths.rank_path_counts(paths.path_counts(details)), out)
         return out
     spark = details.sparkSession
-    if spark.sparkContext.getCheckpointDir():
+    if checkpoint_dir(spark) is not None or spark.sparkContext.getCheckpointDir():
+        checkpoint_ready(spark)
         # A reliable checkpoint in the shared folder: both outputs read it, and a
         # lost executor does not send the journeys back to be rebuilt.
         stable = details.checkpoint(eager=True)

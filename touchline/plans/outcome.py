@@ -42,7 +42,7 @@ def outcome_paths(hits: DataFrame, params: PathParams, *, clipped: bool = False,
 def outcome_report(hits: DataFrame, params: PathParams, *, clipped: bool = False, **kw) -> DataFrame:
     """paths, true, false, share over conformed (and stacked) hits."""
     p = outcome_paths(hits, params, clipped=clipped, **kw)
-    return paths.path_share(paths.path_outcome_pivot(p), p)
+    return paths.path_share(paths.path_outcome_pivot(p))
 
 
 def read_current_and_archive(spark: SparkSession, current_path: str, archive_path: str) -> DataFrame:

@@ -59,15 +59,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or local
 
 
+def checkpoint_ready(spark: SparkSession) -> str:
+    """Make sure ``DataFrame.checkpoint`` has a folder: the session's, or in local mode a temporary one."""
+    if checkpoint_dir(spark) is None and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for checkpoints")
+    return ensure_checkpoint_dir(spark)
+
+
 def state_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for a job's own state (stream progress, staged tables, ledgers).
 
     It lies under the session's checkpoint folder, which a cluster points at
     shared storage. Only a local-mode session without one gets a local folder.
     """
-    root = checkpoint_dir(spark)
-    if root is None:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder for job state")
-        root = ensure_checkpoint_dir(spark)
+    root = checkpoint_ready(spark)
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
