@@ -85,10 +85,11 @@ def test_propensity_beats_chance_on_held_out_month(spark, data_root):
 
 
 def test_next_channel_is_the_most_frequent_move(spark, sample_dir):
-    rows = models.next_channel_prediction(spark, sample_dir).collect()
-    assert rows
-    assert all(r["probability"] is None or 0 <= r["probability"] <= 1 for r in rows)
-    assert len({r["ClientID"] for r in rows}) == len(rows)
+    from compare import assert_same
+
+    from touchline.plans.models_sql import NEXT_CHANNEL_PREDICTION_SQL
+
+    assert_same(models.next_channel_prediction(spark, sample_dir), duck(sample_dir), NEXT_CHANNEL_PREDICTION_SQL)
 
 
 def test_clusters_cover_the_cohort_once(spark, sample_dir):
