@@ -20,3 +20,11 @@ def delete_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this job created itself earlier in the same run."""
     fs, p = _fs_and_path(spark, path)
     fs.delete(p, True)
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly inside ``path`` (empty when it does not exist)."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
