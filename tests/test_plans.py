@@ -30,7 +30,7 @@ def window_nodes(plan: str) -> list[str]:
 def chain_plan(spark, sample_dir):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        yield plan_text(standard.chain_report(spark, sample_dir))
+        yield plan_text(chain.chain_report(standard.read_current(spark, sample_dir), chain_params()))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
 
