@@ -166,3 +166,12 @@ def test_steps_are_gapless_per_client(spark, hits):
         per.setdefault(r["ClientID"], []).append(r["step"])
     for steps in per.values():
         assert sorted(steps) == list(range(1, len(steps) + 1))
+
+
+def test_journey_arrays_do_not_depend_on_chunk_size(spark, hits):
+    n = chain.chain_numbered(hits, PARAMS)
+
+    def run(chunk):
+        return sorted((r["ClientID"], [tuple(x) for x in r["journey"]]) for r in journeys.client_journeys(n, chunk=chunk).collect())
+
+    assert run(1) == run(2) == run(10_000)

@@ -132,16 +132,27 @@ def trim_to_open_journey(numbered: DataFrame) -> DataFrame:
     return numbered.where(F.col("path_no") >= F.col("carried"))
 
 
-def client_journeys(numbered: DataFrame) -> DataFrame:
+# Touches per chunk when a whole journey is gathered into one array.
+JOURNEY_CHUNK = 10_000
+
+
+def client_journeys(numbered: DataFrame, chunk: int = JOURNEY_CHUNK) -> DataFrame:
     """One row per client with its whole journey as an ordered array.
 
-    This gathers a client into one value, so it is meant for inspection and
-    for clients of bounded size; the reports never build it.
+    The output is one value per client by definition, so it is meant for
+    inspection and for clients of bounded size; the reports never build it.
+    The ordering work is still spread out: touches are sorted in chunks of
+    ``chunk`` consecutive steps, each chunk its own group, and a client's row
+    only concatenates its already sorted chunks.
     """
-    agg = pack_touches(numbered).groupBy("ClientID").agg(
-        F.sort_array(F.collect_list(F.struct("step", "touch"))).alias("_j")
+    packed = pack_touches(numbered).withColumn("_chunk", F.floor((F.col("step") - 1) / F.lit(chunk)))
+    chunks = packed.groupBy("ClientID", "_chunk").agg(
+        F.sort_array(F.collect_list(F.struct("step", "touch"))).alias("_c")
+    )
+    whole = chunks.groupBy("ClientID").agg(F.sort_array(F.collect_list(F.struct("_chunk", "_c"))).alias("_j"))
+    return whole.select(
+        "ClientID", F.transform(F.flatten(F.transform("_j", lambda c: c["_c"])), lambda e: e["touch"]).alias("journey")
     )
-    return agg.select("ClientID", F.transform("_j", lambda e: e["touch"]).alias("journey"))
 
 
 def journey_channels(journeys: DataFrame) -> DataFrame:
