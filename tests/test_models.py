@@ -81,7 +81,14 @@ def test_propensity_beats_chance_on_held_out_month(spark, data_root):
     assert sum(labels) >= 50
     assert all(0.0 <= s <= 1.0 for s in scores.values())
     assert auc(labels, list(scores.values())) >= 0.6
-    assert "undefined" not in scores
+    population = {
+        r[0]
+        for r in duck(folder).execute(
+            f"SELECT DISTINCT ClientID FROM ({standard_sql.TOUCHES_SQL}) WHERE HitTimeStamp < 1740787200000 "
+            "AND ClientID IS NOT NULL AND ClientID <> 'undefined'"
+        ).fetchall()
+    }
+    assert set(scores) == population
 
 
 def test_next_channel_is_the_most_frequent_move(spark, sample_dir):
