@@ -149,12 +149,18 @@ def multi_goal_chain_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_chain_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chain report after keeping one row per delivered hit id.
 
-    Rows with the same ``hit_id`` carry the same hit, so any copy will do;
-    ``dropDuplicates`` keeps one per id with partial aggregation on each side
-    of the shuffle.
+    Rows with the same ``hit_id`` carry the same hit, so they pass or fail the
+    run's filters together: the filters are applied first (and reach the
+    scan), and only the remaining rows are reduced to one per id, with
+    partial aggregation before the shuffle.
     """
-    raw = spark.read.parquet(hit_io.table_path(data_dir, "hits")).dropDuplicates(["hit_id"])
-    return chain.chain_report(hit_io.conform_hits(raw), chain_params())
+    p = chain_params()
+    raw = spark.read.parquet(hit_io.table_path(data_dir, "hits"))
+    t = touches.filter_project(raw, p.project_id)
+    t = touches.filter_sources(t, p.sources)
+    t = touches.filter_lookback_window(t, p)
+    t = touches.filter_goals(t, p.goals)
+    return chain.chain_report(hit_io.conform_hits(t.dropDuplicates(["hit_id"])), p)
 
 
 # -- the outcome job and its variants ---------------------------------------
