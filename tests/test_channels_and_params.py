@@ -91,3 +91,13 @@ def test_run_name_and_bounds():
     assert day_start_ms("2019-10-01", "Europe/Moscow") == 1569888000000 - 3 * 3_600_000
     assert chain_params(product="null").product is None
     assert chain_params(product="").product is None
+
+
+def test_scale_settings_grow_with_input():
+    from touchline.session import scale_settings
+
+    small = scale_settings(10 * 1024**2, cores=8)
+    big = scale_settings(100 * 1024**4, cores=8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"

@@ -74,3 +74,36 @@ def state_dir(spark: SparkSession, name: str) -> str:
     """
     root = checkpoint_ready(spark)
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+# Target bytes per task for scans and shuffles on a cluster.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scale_settings(input_bytes: int, cores: int) -> dict[str, str]:
+    """Partition settings sized for ``input_bytes`` of hit files on ``cores`` executor cores.
+
+    Shuffles start with about one partition per 256 MB of input (at least two
+    waves of the cluster's cores); adaptive execution then coalesces small
+    partitions to the same advisory size and splits skewed join partitions.
+    Scans read splits of the same size, so a task's input fits its memory.
+    """
+    partitions = max(2 * cores, -(-input_bytes // TARGET_PARTITION_BYTES))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * TARGET_PARTITION_BYTES),
+    }
+
+
+def apply_scale_settings(spark: SparkSession, input_bytes: int, cores: int) -> dict[str, str]:
+    """Set :func:`scale_settings` on a running session and return them."""
+    settings = scale_settings(input_bytes, cores)
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    return settings
