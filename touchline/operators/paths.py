@@ -102,17 +102,16 @@ def path_share(pivot: DataFrame) -> DataFrame:
     The pivot has one row per distinct path text and is used twice (its rows
     and its total), so it is checkpointed once to the session's checkpoint
     folder; otherwise Spark would rebuild every journey for the total. The
-    denominator is the sum of ``true``, a one-row aggregate crossed with the
-    pivot as a broadcast of exactly one row.
+    denominator is the sum of ``true``, a scalar subquery evaluated once.
     """
     checkpoint_ready(pivot.sparkSession)
     stable = pivot.checkpoint(eager=True)
-    total = stable.agg(F.sum("true").alias("_total"))
-    return stable.crossJoin(F.broadcast(total)).select(
+    total = stable.agg(F.sum("true").cast("double")).scalar()
+    return stable.select(
         "paths",
         "true",
         "false",
-        F.try_divide(F.col("true").cast("double"), F.col("_total").cast("double")).alias("share"),
+        F.try_divide(F.col("true").cast("double"), total).alias("share"),
     )
 
 

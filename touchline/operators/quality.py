@@ -82,14 +82,13 @@ def heavy_clients(raw: DataFrame, top: int = 20) -> DataFrame:
     """
     counts = raw.where(F.col("ClientID").isNotNull()).groupBy("ClientID").agg(F.count(F.lit(1)).alias("rows"))
     best = counts.orderBy(F.desc("rows"), F.asc("ClientID")).limit(top)
-    total = raw.agg(F.count(F.lit(1)).alias("_all"))
-    ranked = best.crossJoin(F.broadcast(total)).select(
+    total = raw.agg(F.count(F.lit(1)).cast("double")).scalar()
+    return best.select(
         F.row_number().over(Window.orderBy(F.desc("rows"), F.asc("ClientID"))).cast("int").alias("rank"),
         "ClientID",
         "rows",
-        (F.col("rows").cast("double") / F.col("_all").cast("double")).alias("share"),
+        (F.col("rows").cast("double") / total).alias("share"),
     )
-    return ranked
 
 
 def source_mix(raw: DataFrame) -> DataFrame:
