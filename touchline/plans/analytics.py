@@ -16,6 +16,7 @@ from touchline.operators import attribution, journeys, paths, touches
 from touchline.params import TRANSIT_GOAL, chain_params, day_start_ms, month_bounds
 from touchline.plans import chain
 from touchline.plans.standard import converting_paths, read_current
+from touchline.session import checkpoint_ready
 from touchline.sources import hits as hit_io
 
 # Months of the current export, for the monthly reporting run.
@@ -101,8 +102,8 @@ def markov_removal_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- many runs in one plan ---------------------------------------------------
 
 
-def all_projects_path_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chain report of every project at once: journeys keyed by (project, client)."""
+def _all_projects_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Converting paths and open tails of every project's cohort, journeys keyed by (project, client)."""
     hits = read_current(spark, data_dir)
     p = chain_params()
     lower, upper = touches.run_bounds(p, "lookback")
@@ -117,8 +118,34 @@ def all_projects_path_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     keys = ("ProjectID", "ClientID")
     numbered = journeys.number_journeys(t, p.start_ms, p.finish_ms, keys=keys)
-    ps = paths.converting_paths(journeys.trim_to_open_journey(numbered), keys=keys)
-    return paths.path_counts(paths.path_details(ps, keys=keys), by=("ProjectID",))
+    return paths.converting_paths(journeys.trim_to_open_journey(numbered), keys=keys)
+
+
+def all_projects_path_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chain report of every project at once: journeys keyed by (project, client)."""
+    ps = _all_projects_paths(spark, data_dir)
+    return paths.path_counts(paths.path_details(ps, keys=("ProjectID", "ClientID")), by=("ProjectID",))
+
+
+def all_projects_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome table over the chain job's journeys for every project at once.
+
+    Per project and path text: converting and non-converting occurrences
+    (null instead of 0) and the share of that project's converting paths. The
+    per-path table is checkpointed once; the per-project totals (one row per
+    project) are joined back by project.
+    """
+    ps = _all_projects_paths(spark, data_dir)
+    pivot = ps.groupBy("ProjectID", paths.render_path().alias("paths")).agg(
+        F.sum(F.when(F.col("converted"), F.lit(1))).cast("bigint").alias("true"),
+        F.sum(F.when(~F.col("converted"), F.lit(1))).cast("bigint").alias("false"),
+    )
+    checkpoint_ready(spark)
+    stable = pivot.checkpoint(eager=True)
+    totals = stable.groupBy("ProjectID").agg(F.sum("true").cast("double").alias("_total"))
+    return stable.join(totals, "ProjectID").select(
+        "ProjectID", "paths", "true", "false", F.try_divide(F.col("true").cast("double"), F.col("_total")).alias("share")
+    )
 
 
 def top_paths_per_project(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:

@@ -92,3 +92,30 @@ SELECT COALESCE(first.user_path, final.user_path) AS user_path,
        CAST(COALESCE(first.count, 0) AS BIGINT) AS count_first, CAST(COALESCE(final.count, 0) AS BIGINT) AS count_final,
        CAST(COALESCE(final.count, 0) - COALESCE(first.count, 0) AS BIGINT) AS change
 FROM first FULL OUTER JOIN final ON first.user_path = final.user_path"""
+
+ALL_PROJECTS_OUTCOME_REPORT_SQL = f"""WITH t AS (
+  SELECT ProjectID, ClientID, HitTimeStamp AS ts, (goal IS NOT NULL AND goal <> -1) AS conv,
+         CASE src WHEN 'adriver' THEN (CASE WHEN adr_typenum = '0' THEN 'view' ELSE 'click' END)
+              || ':' || COALESCE(utm_source, 'null') || ' / ' || COALESCE(utm_medium, 'null') || ':' || adr_profile
+              WHEN 'seizmik' THEN 'seizmik_channel' ELSE ga_sourcemedium END AS channel
+  FROM hits WHERE ProjectID IS NOT NULL AND src IN ('adriver', 'bq', 'seizmik')
+    AND HitTimeStamp >= {LOOKBACK_MS} AND HitTimeStamp < {FINISH_MS}
+    AND (goal IS NULL OR goal IN (5, -1)) AND ClientID IS NOT NULL),
+cohort AS (SELECT DISTINCT ProjectID, ClientID FROM t WHERE conv AND ts >= {START_MS}),
+pos AS (SELECT t.*, row_number() OVER (PARTITION BY ProjectID, ClientID ORDER BY ts, conv, channel) AS p
+        FROM t JOIN cohort USING (ProjectID, ClientID)),
+closing AS (SELECT *, min(CASE WHEN conv THEN p END) OVER (PARTITION BY ProjectID, ClientID ORDER BY p
+              ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS closer FROM pos),
+grouped AS (SELECT ProjectID, ClientID, closer, max(CASE WHEN p = closer THEN ts END) AS closer_ts,
+                   string_agg(channel, '=>' ORDER BY p) AS user_path
+            FROM closing GROUP BY ProjectID, ClientID, closer),
+kept AS (SELECT * FROM grouped WHERE closer IS NULL OR closer_ts >= {START_MS}),
+outcomes AS (
+  SELECT ProjectID, user_path AS paths,
+         NULLIF(count(*) FILTER (WHERE closer IS NOT NULL), 0) AS t,
+         NULLIF(count(*) FILTER (WHERE closer IS NULL), 0) AS f
+  FROM kept GROUP BY ALL),
+totals AS (SELECT ProjectID, sum(t) AS total FROM outcomes GROUP BY ProjectID)
+SELECT ProjectID, paths, CAST(t AS BIGINT) AS "true", CAST(f AS BIGINT) AS "false",
+       CAST(t AS DOUBLE) / CAST(total AS DOUBLE) AS share
+FROM outcomes JOIN totals USING (ProjectID)"""
