@@ -101,3 +101,11 @@ def test_ranked_writer_keeps_order(spark, tmp_path):
 
     sinks.write_ranked_csv(rank_path_counts(df.repartition(3)), str(tmp_path / "r"))
     assert _read_csv(str(tmp_path / "r"))[1:] == [["a", "3"], ["c", "3"], ["d", "2"], ["b", "1"]]
+
+
+def test_reports_keep_text_exactly(spark, tmp_path):
+    texts = ["", " ", "a\nb", "a\r\nb", 'say "x", y', "back\\slash\\", "\\", '"', "ends =>", "канал"]
+    rows = [(t, k, None) for k, t in enumerate(texts)]
+    sinks.write_ranked_csv(spark.createDataFrame(rows, "user_path string, count long, other long"), str(tmp_path / "r"))
+    got = sinks.read_report_csv(spark, str(tmp_path / "r"), "user_path string, count long, other long")
+    assert sorted((r.count_, r.user_path, r.other) for r in got.withColumnRenamed("count", "count_").collect()) == [(k, t, None) for t, k, _ in rows]

@@ -22,8 +22,11 @@ from pyspark.sql import functions as F
 
 
 def distinct_estimate(col: str, lg_k: int = 14) -> Column:
-    """HLL sketch estimate of distinct non-null values, as a double."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+    """HLL sketch estimate of distinct non-null values, as a double.
+
+    The sketch skips empty text, so every value gets a letter in front.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("v"), F.col(col).cast("string")), lg_k)).cast("double")
 
 
 def quantiles(values: DataFrame, col: str, qs=(0.5, 0.9, 0.99), accuracy: int = 10_000) -> DataFrame:

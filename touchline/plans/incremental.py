@@ -6,8 +6,8 @@ and a refresh only recomputes the clients that received a new touch: their
 journeys are rebuilt from all of their hits, their old rows are replaced, and
 only the buckets holding them are rewritten (dynamic partition overwrite).
 Clients without new touches keep their rows untouched; clients who join or
-leave the cohort gain or lose theirs. The path counts are then brought in
-line by subtracting the changed clients' old paths and adding their new ones.
+leave the cohort gain or lose theirs. The path counts are then taken anew from
+the stored details, which is cheap beside rebuilding journeys.
 
 Every refresh first stages its new bucket contents as a written table, so
 the overwrite never reads the folder it replaces and a lost executor only
@@ -73,8 +73,12 @@ def build_store(spark: SparkSession, hits: DataFrame, params: PathParams, store:
     details = chain.chain_path_details(hits, params).withColumn("bucket", _bucket(buckets))
     all_buckets = spark.range(buckets).select(F.col("id").cast("int").alias("bucket"))
     details.unionByName(_markers(all_buckets)).write.mode("overwrite").partitionBy("bucket").parquet(f"{store}/{DETAILS}")
-    stored = read_details(spark, store)
-    paths.path_counts(stored).write.mode("overwrite").parquet(f"{store}/{COUNTS}")
+    _write_counts(spark, store)
+
+
+def _write_counts(spark: SparkSession, store: str) -> None:
+    """Count the stored details, so that a rerun after a stop between the two writes mends the counts."""
+    paths.path_counts(read_details(spark, store)).write.mode("overwrite").parquet(f"{store}/{COUNTS}")
 
 
 def changed_clients(new_hits: DataFrame, params: PathParams) -> DataFrame:
@@ -108,20 +112,13 @@ def refresh_store(
     new_buckets = kept.unionByName(fresh).unionByName(_markers(touched))
     new_buckets.write.partitionBy("bucket").parquet(f"{stage}/details")
 
-    removed = old.join(changed.select("ClientID"), "ClientID", "left_semi")
-    delta = paths.path_counts(fresh).unionByName(
-        paths.path_counts(removed).select("user_path", (-F.col("count")).alias("count"))
-    )
-    counts = read_counts(spark, store).unionByName(delta).groupBy("user_path").agg(F.sum("count").alias("count"))
-    counts.where(F.col("count") != 0).write.parquet(f"{stage}/counts")
-
     n_touched = touched.count()
     if n_touched:
         staged = spark.read.schema(DETAIL_SCHEMA).parquet(f"{stage}/details")
         staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(
             f"{store}/{DETAILS}"
         )
-        spark.read.schema(COUNT_SCHEMA).parquet(f"{stage}/counts").write.mode("overwrite").parquet(f"{store}/{COUNTS}")
+        _write_counts(spark, store)
     delete_own(spark, stage)
     return n_touched
 

@@ -120,7 +120,10 @@ def total_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chain_path_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    return chain.chain_path_details(read_current(spark, data_dir), chain_params())
+    """Write the path details of the usual run as one CSV with header and return what it holds."""
+    out = state_dir(spark, "chain-details")
+    sinks.write_details_csv(chain.chain_path_details(read_current(spark, data_dir), chain_params()), out)
+    return sinks.read_report_csv(spark, out, "ClientID string, user_path string, timeline string")
 
 
 def run_and_read_chain_report(spark: SparkSession, data_dir: str, params: PathParams) -> DataFrame:

@@ -1,11 +1,10 @@
 """Writers for the report tables.
 
 Reports are written as CSV with a header, replacing earlier output of the
-same run. Summary tables (path counts, outcomes) are small, one row per
-distinct path, and go to a single part file in rank order. The detail table
-grows with the data; it is written as one file only when asked, through a
-final one-partition exchange so that everything upstream still runs in
-parallel.
+same run. Summary tables (path counts, outcomes) have one row per distinct
+path and go to part files in rank order; the detail table has one row per
+conversion. Either is one file by default, through a last one-partition step
+so that everything upstream still runs in parallel, or many when it is large.
 """
 
 from __future__ import annotations
@@ -15,8 +14,12 @@ from pyspark.sql import DataFrame
 
 # CSV options that keep text exact: Spark's writer trims leading and trailing
 # spaces by default, which would merge channels such as "google / cpc " and
-# "google / cpc".
-CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# "google / cpc", and doubled quotes are safe beside backslashes.
+CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
+
+# The writer leaves a null cell empty and quotes an empty text. Readers tell them
+# apart when null is written as something no report holds.
+_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\x00", "multiLine": "true"}
 
 
 def _csv(df: DataFrame, path: str) -> None:
@@ -24,13 +27,13 @@ def _csv(df: DataFrame, path: str) -> None:
 
 
 def read_report_csv(spark, path: str, schema: str) -> DataFrame:
-    """Read a report written by these writers, text kept exact."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    """Read a report written by these writers, text kept exact: empty text and line breaks included."""
+    return spark.read.options(**_READ_OPTIONS).schema(schema).csv(path)
 
 
-def write_ranked_csv(ranked: DataFrame, path: str) -> None:
-    """One CSV part file holding an already ordered table, in that order."""
-    _csv(ranked.coalesce(1), path)
+def write_ranked_csv(ranked: DataFrame, path: str, single_file: bool = True) -> None:
+    """An already ordered table as CSV: one part file in that order, or ordered parts."""
+    _csv(ranked.coalesce(1) if single_file else ranked, path)
 
 
 def write_details_csv(details: DataFrame, path: str, single_file: bool = True) -> None:
