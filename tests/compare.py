@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 from pyspark.sql import DataFrame, Row
 
-TABLES = ("hits", "hit_archive", "run_requests")
+TABLES = ("hits", "hit_archive", "ad_conversions", "run_requests")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

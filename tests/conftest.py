@@ -52,6 +52,6 @@ def odd_clean_dir(odd_dir, tmp_path_factory) -> str:
                    AND NOT (src IN ('ga', 'bq') AND ga_sourcemedium IS NULL))
             TO '{out}/hits.parquet' (FORMAT parquet)"""
     )
-    for t in ("hit_archive", "run_requests"):
+    for t in ("hit_archive", "ad_conversions", "run_requests"):
         con.execute(f"COPY (SELECT * FROM read_parquet('{odd_dir}/{t}.parquet')) TO '{out}/{t}.parquet' (FORMAT parquet)")
     return str(out)

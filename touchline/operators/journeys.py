@@ -29,6 +29,8 @@ which is all the trimming rules need; no per-client join is required.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,6 +57,9 @@ def number_journeys(
     *,
     keys: tuple[str, ...] = ("ClientID",),
     cohort_only: bool = True,
+    clients: DataFrame | None = None,
+    spread: bool = False,
+    order: Sequence[str] = ORDER_COLUMNS,
     bucket_ms: int = DEFAULT_BUCKET_MS,
 ) -> DataFrame:
     """Attach journey positions to touches.
@@ -65,7 +70,10 @@ def number_journeys(
     a month or a report run, so many runs can be numbered in one plan. The
     window bounds are literals or columns that are constant per journey key.
     With ``cohort_only`` only journeys with a conversion in
-    ``[start_ms, finish_ms)`` are kept, which is the cohort semi-join.
+    ``[start_ms, finish_ms)`` are kept, which is the cohort semi-join. Where the
+    cohort is known beforehand, ``clients`` (the journey keys) keeps all other
+    touches out of the shuffle. ``spread`` deals out touches that an earlier
+    join may have gathered by visitor. ``order`` replaces the order columns.
 
     Adds ``step`` (1-based position), ``path_no`` (conversions before the touch)
     and ``carried`` (the journey's conversions before ``start_ms``).
@@ -74,6 +82,11 @@ def number_journeys(
     ts = F.col("HitTimeStamp")
     start, finish = _bound(start_ms), _bound(finish_ms)
     t = touches.withColumn("_bucket", F.floor(ts / F.lit(bucket_ms)))
+    if clients is not None:
+        t = t.join(clients, list(keys), "left_semi")
+    if clients is not None or spread:
+        # A join may leave a visitor's rows in one task; dealing them out by bucket parts them again.
+        t = t.repartition(*keys, "_bucket")
     in_window = F.col("is_conversion") & (ts >= start) & (ts < finish)
     buckets = t.groupBy(*keys, "_bucket").agg(
         F.count(F.lit(1)).alias("_rows"),
@@ -94,7 +107,7 @@ def number_journeys(
     if cohort_only:
         buckets = buckets.where(F.col("_cohort"))
     numbered = t.join(buckets, [*keys, "_bucket"])
-    local = Window.partitionBy(*keys, "_bucket").orderBy(*ORDER_COLUMNS)
+    local = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     before = local.rowsBetween(Window.unboundedPreceding, -1)
     extra = [c for c in touches.columns if c not in (*keys, *ORDER_COLUMNS)]
     return numbered.select(

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from touchline.functions.channels import AD_SOURCE
 from touchline.operators import attribution, journeys, paths, touches
 from touchline.params import TRANSIT_GOAL, chain_params, day_start_ms, month_bounds
 from touchline.plans import chain
@@ -164,24 +165,18 @@ def top_paths_per_project(spark: SparkSession, data_dir: str, top: int = 10) ->
 def monthly_path_counts(spark: SparkSession, data_dir: str, months=REPORT_MONTHS) -> DataFrame:
     """The chain report for each month, each with its own window and carry-in.
 
-    Every touch is repeated for the months whose window end lies after it
-    (a generator over a literal list of months, no join), and journeys are
-    keyed by (month, client).
+    A converting path holds the touches since the conversion before it, in
+    whatever month they lie, so journeys are numbered once and every path
+    belongs to the month of its closing conversion.
     """
-    hits = read_current(spark, data_dir)
-    bounds = [(m, *(day_start_ms(d) for d in month_bounds(m))) for m in months]
-    last_finish = max(b[2] for b in bounds)
     p = chain_params(start=month_bounds(months[0])[0], finish=month_bounds(months[-1])[1])
-    t = touches.select_touches(hits, p, "lookback")
-    t = t.where(F.col("HitTimeStamp") < F.lit(last_finish))
-    month_list = F.array(*[F.struct(F.lit(m).alias("month"), F.lit(s).alias("_start"), F.lit(f).alias("_finish")) for m, s, f in bounds])
-    t = t.select("*", F.explode(month_list).alias("_m")).select(
-        "ClientID", "HitTimeStamp", "is_conversion", "channel", "_m.month", "_m._start", "_m._finish"
-    ).where(F.col("HitTimeStamp") < F.col("_finish"))
-    keys = ("month", "ClientID")
-    numbered = journeys.number_journeys(t, F.col("_start"), F.col("_finish"), keys=keys)
-    ps = paths.converting_paths(journeys.trim_to_open_journey(numbered), keys=keys)
-    return paths.path_counts(paths.path_details(ps, keys=keys), by=("month",))
+    closed = chain.chain_paths(read_current(spark, data_dir), p).where("converted")
+    at, month = F.element_at("times", -1), F.lit(None)
+    for name in months:
+        start, finish = (day_start_ms(d) for d in month_bounds(name))
+        month = F.when((at >= start) & (at < finish), F.lit(name)).otherwise(month)
+    dated = closed.withColumn("month", month).where(F.col("month").isNotNull())
+    return paths.path_counts(dated.select("month", paths.render_path().alias("user_path")), by=("month",))
 
 
 def late_data_restatement(spark: SparkSession, data_dir: str, cutoff: str = FIRST_CUTOFF) -> DataFrame:
@@ -195,3 +190,85 @@ def late_data_restatement(spark: SparkSession, data_dir: str, cutoff: str = FIRS
     a = F.coalesce("count_first", F.lit(0))
     b = F.coalesce("count_final", F.lit(0))
     return j.select("user_path", a.alias("count_first"), b.alias("count_final"), (b - a).alias("change"))
+
+
+def path_dedup_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chain report as stored, without exact repeats, and without re-deliveries too."""
+    p = chain_params()
+    raw = touches.filter_sources(touches.filter_project(spark.read.parquet(hit_io.table_path(data_dir, "hits")), p.project_id), p.sources)
+    raw = touches.filter_goals(touches.filter_lookback_window(raw, p), p.goals)
+    # Rows with one id carry the same hit, so it doesn't matter which of them stays.
+    tables = {
+        "count_stored": raw,
+        "count_no_repeats": raw.dropDuplicates(["hit_id", "loaded_at"]),
+        "count_no_duplicates": raw.dropDuplicates(["hit_id"]),
+    }
+    stacked = None
+    for name, rows in tables.items():
+        counts = chain.chain_report(hit_io.conform_hits(rows), p).withColumn("version", F.lit(name))
+        stacked = counts if stacked is None else stacked.unionByName(counts)
+    sums = [F.coalesce(F.sum(F.when(F.col("version") == name, F.col("count"))), F.lit(0)).alias(name) for name in tables]
+    return stacked.groupBy("user_path").agg(*sums).select(
+        "*",
+        (F.col("count_stored") - F.col("count_no_repeats")).alias("repeat_effect"),
+        (F.col("count_no_repeats") - F.col("count_no_duplicates")).alias("redelivery_effect"),
+    )
+
+
+def channel_path_counts_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Converting paths per platform of the closing touch, over site hits and the platforms' own conversions."""
+    p = chain_params()
+    tables = [hit_io.read_hits(spark, hit_io.table_path(data_dir, name)) for name in ("hits", "ad_conversions")]
+    hits = hit_io.stack_hits(tables).where(F.col("ClientID").isNotNull())
+    t = touches.filter_sources(touches.filter_project(hits, p.project_id), p.sources)
+    t = touches.flag_conversions(touches.filter_goals(touches.filter_lookback_window(t, p), p.goals))
+    t = t.select("ClientID", "HitTimeStamp", "is_conversion", touches.channel_col(strict=True).alias("channel"), "src")
+    numbered = journeys.number_journeys(
+        t, p.start_ms, p.finish_ms, clients=touches.converting_clients(hits, p), order=[*journeys.ORDER_COLUMNS, "src"]
+    )
+    steps = F.sort_array(F.collect_list(F.struct("step", "channel", "src")))
+    closed = journeys.trim_to_open_journey(numbered).groupBy("ClientID", "path_no").agg(steps.alias("_s"), F.max("is_conversion").alias("converted"))
+    closed = closed.where("converted").select("ClientID", F.element_at("_s", -1)["src"].alias("src"), F.col("_s.channel").alias("steps"))
+    return closed.groupBy("src", paths.render_path().alias("user_path")).agg(
+        F.count(F.lit(1)).alias("count"), F.count_distinct("ClientID").alias("clients")
+    )
+
+
+def cohort_retention(spark: SparkSession, data_dir: str, months=REPORT_MONTHS) -> DataFrame:
+    """Per project and pair of months: how many of the earlier month's converters convert in the later one.
+
+    A client's months are bits of one number, so no client is joined with itself.
+    """
+    p = chain_params(start=month_bounds(months[0])[0], finish=month_bounds(months[-1])[1])
+    hits = touches.filter_report_window(touches.filter_sources(read_current(spark, data_dir), p.sources), p)
+    hits = hits.where(F.col("goal").isin(*p.goals) & F.col("ClientID").isNotNull() & F.col("ProjectID").isNotNull())
+    month = F.lit(0)
+    for k, name in enumerate(months):
+        month = F.when(F.col("HitTimeStamp") >= day_start_ms(month_bounds(name)[0]), F.lit(1 << k)).otherwise(month)
+    clients = hits.groupBy("ProjectID", "ClientID").agg(F.bit_or(month).alias("_months"))
+    pairs = [(a, b) for b in range(len(months)) for a in range(b)]
+    pair = F.explode(F.array(*[F.struct(F.lit(months[a]).alias("a"), F.lit(months[b]).alias("b"), F.lit(1 << a).alias("was"), F.lit(1 << b).alias("again")) for a, b in pairs]))
+    held = clients.select("ProjectID", "_months", pair.alias("_p")).where(F.col("_months").bitwiseAND(F.col("_p.was")) > 0)
+    returned = F.count_if(F.col("_months").bitwiseAND(F.col("_p.again")) > 0)
+    found = held.groupBy("ProjectID", F.col("_p.a").alias("cohort_month"), F.col("_p.b").alias("later_month")).agg(
+        F.count(F.lit(1)).alias("clients"), returned.alias("returning")
+    )
+    return found.withColumn("share", F.col("returning") / F.col("clients"))
+
+
+def ad_frequency_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients and converters per project and number of ad contacts before the first conversion."""
+    p = chain_params()
+    hits = touches.filter_goals(touches.filter_sources(read_current(spark, data_dir), p.sources), p.goals)
+    hits = touches.flag_conversions(touches.filter_report_window(hits, p)).where(F.col("ClientID").isNotNull() & F.col("ProjectID").isNotNull())
+    client = ["ProjectID", "ClientID"]
+    # Contacts of one instant are counted first; only the counts meet the client's first conversion.
+    contact = (F.col("src") == AD_SOURCE) & ~F.col("is_conversion")
+    moments = hits.groupBy(*client, "HitTimeStamp").agg(F.count_if(contact).alias("n"))
+    first = hits.where("is_conversion").groupBy(*client).agg(F.min("HitTimeStamp").alias("first"))
+    before = F.col("first").isNull() | (F.col("HitTimeStamp") <= F.col("first"))
+    per_client = moments.join(first, client, "left").groupBy(*client).agg(
+        F.coalesce(F.sum(F.when(before, F.col("n"))), F.lit(0)).alias("contacts"), F.max(F.col("first").isNotNull()).alias("converted")
+    )
+    found = per_client.groupBy("ProjectID", "contacts").agg(F.count(F.lit(1)).alias("clients"), F.count_if("converted").alias("converters"))
+    return found.withColumn("rate", F.col("converters") / F.col("clients"))

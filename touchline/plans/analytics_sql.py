@@ -119,3 +119,34 @@ totals AS (SELECT ProjectID, sum(t) AS total FROM outcomes GROUP BY ProjectID)
 SELECT ProjectID, paths, CAST(t AS BIGINT) AS "true", CAST(f AS BIGINT) AS "false",
        CAST(t AS DOUBLE) / CAST(total AS DOUBLE) AS share
 FROM outcomes JOIN totals USING (ProjectID)"""
+
+COHORT_RETENTION_SQL = """WITH c AS (
+  SELECT DISTINCT ProjectID, ClientID, strftime(make_timestamp(HitTimeStamp * 1000), '%Y-%m') AS month FROM hits
+  WHERE ProjectID IS NOT NULL AND ClientID IS NOT NULL AND src IN ('adriver', 'bq', 'seizmik') AND goal = 5),
+m AS (SELECT unnest(['2025-01', '2025-02', '2025-03', '2025-04']) AS month)
+SELECT a.ProjectID, a.month, m.month, CAST(count(*) AS BIGINT), CAST(count(b.ClientID) AS BIGINT), count(b.ClientID) / count(*)
+FROM c a JOIN m ON m.month > a.month LEFT JOIN c b ON b.ProjectID = a.ProjectID AND b.ClientID = a.ClientID AND b.month = m.month
+WHERE a.month IN (SELECT month FROM m) GROUP BY ALL"""
+
+AD_FREQUENCY_RESPONSE_SQL = f"""WITH t AS (
+  SELECT ProjectID, ClientID, HitTimeStamp AS ts, src, COALESCE(goal = 5, false) AS conv FROM hits
+  WHERE ProjectID IS NOT NULL AND ClientID IS NOT NULL AND src IN ('adriver', 'bq', 'seizmik')
+    AND (goal IS NULL OR goal IN (-1, 5)) AND HitTimeStamp >= {START_MS} AND HitTimeStamp < {FINISH_MS}),
+f AS (SELECT ProjectID, ClientID, min(ts) FILTER (WHERE conv) AS first FROM t GROUP BY ALL),
+n AS (SELECT ProjectID, ClientID, first, count(*) FILTER (WHERE src = 'adriver' AND NOT conv AND (first IS NULL OR ts <= first)) AS contacts
+      FROM t JOIN f USING (ProjectID, ClientID) GROUP BY ALL)
+SELECT ProjectID, CAST(contacts AS BIGINT), CAST(count(*) AS BIGINT), CAST(count(first) AS BIGINT), count(first) / count(*) FROM n GROUP BY 1, 2"""
+
+_DEDUP_SOURCES = {
+    "count_stored": "SELECT * FROM hits",
+    "count_no_repeats": "SELECT * FROM hits QUALIFY row_number() OVER (PARTITION BY hit_id, loaded_at) = 1",
+    "count_no_duplicates": "SELECT * FROM hits QUALIFY row_number() OVER (PARTITION BY hit_id ORDER BY loaded_at) = 1",
+}
+_DEDUP_UNION = " UNION ALL ".join(
+    f"SELECT user_path, '{name}' AS version FROM (WITH {path_ctes(source=source)} SELECT user_path FROM paths WHERE converted)"
+    for name, source in _DEDUP_SOURCES.items()
+)
+PATH_DEDUP_SENSITIVITY_SQL = f"""WITH v AS (
+  SELECT user_path, {", ".join(f"CAST(count(*) FILTER (WHERE version = '{n}') AS BIGINT) AS {n}" for n in _DEDUP_SOURCES)}
+  FROM ({_DEDUP_UNION}) GROUP BY 1)
+SELECT *, count_stored - count_no_repeats, count_no_repeats - count_no_duplicates FROM v"""

@@ -1,11 +1,8 @@
 """Running the chain job for every valid submitted request, resumably.
 
-All runs are computed in one plan: each hit is matched to the runs it can
-feed (same project, a listed platform and table, inside the run's lookback
-range, the product if any, a target goal or none), and journeys are keyed by
-(run, client) with each run's own window. The run table is small — one row
-per distinct run name — and is broadcast only after its size is checked;
-larger batches fall back to a shuffled join on the project.
+All runs are computed in one plan. Runs that select the same hits (project,
+platforms, tables, product, goals) share their journeys, and every converting
+path goes to the runs whose window holds its conversion.
 
 Writing is resumable. Each run's counts go to ``<base>/<output_path>/<run
 name>`` and its details to ``<base>/<output_path>/_details/<run name>``. The
@@ -34,9 +31,6 @@ from touchline.sources import sinks
 from touchline.sources.fs import delete_own, exists
 from touchline.sources.requests import parse_requests, validate_requests
 
-# Runs broadcast to the hit scan when there are at most this many.
-BROADCAST_RUNS_LIMIT = 10_000
-
 # Runs whose outputs are written at the same time.
 WRITE_THREADS = 8
 
@@ -77,18 +71,21 @@ def batch_runs(requests: DataFrame, lookback: str = DEFAULT_LOOKBACK) -> DataFra
         (F.unix_date("date_start").cast("bigint") * day_ms).alias("start_ms"),
         (F.unix_date("date_finish").cast("bigint") * day_ms).alias("finish_ms"),
         F.lit(day_start_ms(lookback)).alias("lookback_ms"),
-    )
+    ).withColumn("run_key", F.xxhash64(F.to_json(F.struct("*"))))
+
+
+# What decides the touches of a run; runs that agree in all of it share their journeys.
+SELECTION = ("project_id", "goals", "sources", "product", "tables", "lookback_ms")
 
 
-def _runs_for_join(runs: DataFrame) -> DataFrame:
-    n = runs.count()
-    return F.broadcast(runs) if n <= BROADCAST_RUNS_LIMIT else runs
+def _selection_id() -> F.Column:
+    return F.xxhash64(*[F.to_json(F.struct(c)) for c in SELECTION])
 
 
-def batch_touches(hits_by_origin: DataFrame, runs: DataFrame) -> DataFrame:
-    """Touches of every run: hits matched to the runs they can feed."""
+def batch_touches(hits_by_origin: DataFrame, selections: DataFrame) -> DataFrame:
+    """Touches of every selection: hits matched to the runs they can feed."""
     h = hits_by_origin.where(F.col("ClientID").isNotNull() & F.col("HitTimeStamp").isNotNull())
-    r = _runs_for_join(runs)
+    r = selections
     goal = F.coalesce(F.col("goal"), F.lit(TRANSIT_GOAL))
     cond = (
         (h["ProjectID"] == r["project_id"])
@@ -100,7 +97,7 @@ def batch_touches(hits_by_origin: DataFrame, runs: DataFrame) -> DataFrame:
         & ((goal == F.lit(TRANSIT_GOAL)) | F.array_contains(r["goals"], goal))
     )
     return h.join(r, cond, "inner").select(
-        "run_name",
+        "selection",
         "ClientID",
         "HitTimeStamp",
         (goal != F.lit(TRANSIT_GOAL)).alias("is_conversion"),
@@ -111,9 +108,24 @@ def batch_touches(hits_by_origin: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def batch_paths(hits_by_origin: DataFrame, runs: DataFrame) -> DataFrame:
-    t = batch_touches(hits_by_origin, runs)
-    numbered = journeys.number_journeys(t, F.col("start_ms"), F.col("finish_ms"), keys=RUN_KEYS)
-    return paths.converting_paths(journeys.trim_to_open_journey(numbered), keys=RUN_KEYS)
+    """Converting paths of every run.
+
+    A path depends on the touches since the conversion before it, not on a
+    run's window, so the journeys of a selection are numbered once over all
+    of its runs' windows and each path goes to the runs whose window holds
+    its conversion.
+    """
+    runs = runs.withColumn("selection", _selection_id())
+    first = [F.first(c).alias(c) for c in SELECTION]
+    selections = runs.groupBy("selection").agg(*first, F.min("start_ms").alias("start_ms"), F.max("finish_ms").alias("finish_ms"))
+    t = batch_touches(hits_by_origin, selections)
+    keys = ("selection", "ClientID")
+    numbered = journeys.number_journeys(t, F.col("start_ms"), F.col("finish_ms"), keys=keys)
+    closed = paths.converting_paths(journeys.trim_to_open_journey(numbered), keys=keys).where("converted")
+    closed = closed.withColumn("_at", F.element_at("times", -1))
+    windows = runs.select("run_name", F.col("selection").alias("_selection"), "start_ms", "finish_ms")
+    inside = (F.col("selection") == F.col("_selection")) & (F.col("_at") >= F.col("start_ms")) & (F.col("_at") < F.col("finish_ms"))
+    return closed.join(windows, inside).drop("selection", "_selection", "_at", "start_ms", "finish_ms")
 
 
 def batch_details(hits_by_origin: DataFrame, runs: DataFrame) -> DataFrame:
@@ -152,11 +164,11 @@ class BatchResult:
     remaining: list[str]
 
 
-LEDGER_SCHEMA = T.StructType([T.StructField("run_name", T.StringType()), T.StructField("completed_at", T.TimestampType())])
+LEDGER_SCHEMA = T.StructType([T.StructField("run_name", T.StringType()), T.StructField("run_key", T.LongType()), T.StructField("completed_at", T.TimestampType())])
 
 
 def completed_runs(spark: SparkSession, base: str) -> DataFrame:
-    """The ledger of runs whose output is complete."""
+    """The ledger of runs whose output is complete, each with a key made of all its parameters."""
     ledger = f"{base.rstrip('/')}/{LEDGER_DIR}"
     if not exists(spark, ledger):
         return spark.createDataFrame([], LEDGER_SCHEMA)
@@ -184,7 +196,8 @@ def run_batch(spark: SparkSession, data_dir: str, base: str, *, max_runs: int |
         f"{base}/{REJECTED_DIR}"
     )
     runs = batch_runs(requests)
-    done = completed_runs(spark, base).select("run_name").distinct()
+    # A later request may use a run's name with other parameters; its output replaces the earlier one.
+    done = runs.join(completed_runs(spark, base).select("run_name", "run_key").distinct(), ["run_name", "run_key"], "left_semi").select("run_name")
     todo = runs.join(done, "run_name", "left_anti")
     todo_names = sorted(r["run_name"] for r in todo.select("run_name").collect())
     skipped = sorted(r["run_name"] for r in done.collect())
@@ -192,18 +205,19 @@ def run_batch(spark: SparkSession, data_dir: str, base: str, *, max_runs: int |
     if not take:
         return BatchResult([], skipped, todo_names)
     chosen = todo.where(F.col("run_name").isin(take))
-    out_paths = {r["run_name"]: r["output_path"] for r in chosen.select("run_name", "output_path").collect()}
+    chosen_runs = {r["run_name"]: r for r in chosen.select("run_name", "output_path", "run_key").collect()}
 
     staging = f"{base}/{STAGING_DIR}/{uuid.uuid4().hex}"
     batch_details(hits_with_origin(spark, data_dir), chosen).write.partitionBy("run_name").parquet(staging)
     staged = spark.read.parquet(staging)
 
     def write_run(name: str) -> None:
-        out_dir = f"{base}/{out_paths[name].strip('/')}"
+        out_dir = f"{base}/{chosen_runs[name]['output_path'].strip('/')}"
         rows = staged.where(F.col("run_name") == F.lit(name)).select("ClientID", "user_path", "timeline")
         sinks.write_details_csv(rows, f"{out_dir}/{DETAILS_DIR}/{name}")
         sinks.write_ranked_csv(paths.rank_path_counts(paths.path_counts(rows)), f"{out_dir}/{name}")
-        entry = spark.createDataFrame([(name,)], "run_name string").withColumn("completed_at", F.current_timestamp())
+        entry = spark.createDataFrame([(name, chosen_runs[name]["run_key"])], "run_name string, run_key long")
+        entry = entry.withColumn("completed_at", F.current_timestamp())
         entry.coalesce(1).write.parquet(f"{base}/{LEDGER_DIR}/{uuid.uuid4().hex}")
 
     # Runs write to separate folders, so their small write jobs can run side by side.
@@ -245,3 +259,27 @@ def request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     base = state_dir(spark, "request-batch")
     run_batch(spark, data_dir, base)
     return read_batch_output(spark, data_dir, base)
+
+
+def run_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per requested run, its goal hits: reported as conversions, or lost to which filter."""
+    runs = batch_runs(read_requests(spark, data_dir))
+    h = hits_with_origin(spark, data_dir).where(F.col("goal").isNotNull())
+    of_run = (
+        (F.col("ProjectID") == F.col("project_id"))
+        & F.array_contains("tables", F.col("origin"))
+        & F.array_contains("goals", F.col("goal"))
+        & (F.col("HitTimeStamp") >= F.col("start_ms"))
+        & (F.col("HitTimeStamp") < F.col("finish_ms"))
+    )
+    fate = (
+        F.when(~F.coalesce(F.array_contains("sources", F.col("src")), F.lit(False)), "other_source")
+        .when(F.col("product").isNotNull() & ~F.col("ga_location").eqNullSafe(F.col("product")), "other_product")
+        .when(F.col("ClientID").isNull(), "no_client")
+        .otherwise("reported")
+    )
+    counted = h.join(runs, of_run).groupBy("run_name").agg(
+        F.count(F.lit(1)).alias("goal_rows"),
+        *[F.count_if(fate == name).alias(name) for name in ("other_source", "other_product", "no_client", "reported")],
+    )
+    return runs.select("run_name").join(counted, "run_name", "left").fillna(0)

@@ -33,7 +33,11 @@ def chain_touches(hits: DataFrame, params: PathParams, *, lookback: bool = True)
 def chain_numbered(hits: DataFrame, params: PathParams, *, lookback: bool = True, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """Cohort touches with journey step and path numbers."""
     return journeys.number_journeys(
-        chain_touches(hits, params, lookback=lookback), params.start_ms, params.finish_ms, bucket_ms=bucket_ms
+        chain_touches(hits, params, lookback=lookback),
+        params.start_ms,
+        params.finish_ms,
+        clients=touches.converting_clients(hits, params),
+        bucket_ms=bucket_ms,
     )
 
 

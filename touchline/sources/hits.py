@@ -79,6 +79,11 @@ def conform_hits(raw: DataFrame) -> DataFrame:
     Missing columns become null, unknown columns are dropped and text values
     are passed on unchanged (no trimming or case folding).
     """
+    return raw.select(*conformed_columns(raw))
+
+
+def conformed_columns(raw: DataFrame) -> list[Column]:
+    """The eleven hit columns of ``raw`` as expressions with their fixed types."""
     present = {f.name: f.dataType for f in raw.schema.fields}
     cols = []
     for field in HIT_SCHEMA.fields:
@@ -89,7 +94,7 @@ def conform_hits(raw: DataFrame) -> DataFrame:
         dtype = present[field.name]
         conv = to_long(src, dtype) if isinstance(field.dataType, T.LongType) else to_string(src, dtype)
         cols.append(conv.alias(field.name))
-    return raw.select(*cols)
+    return cols
 
 
 def stack_hits(frames: Iterable[DataFrame], origins: Iterable[str] | None = None) -> DataFrame:
