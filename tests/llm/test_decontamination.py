@@ -27,9 +27,9 @@ def corpus():
     return items, texts, planted
 
 
-@pytest.mark.parametrize("block", [4, 64])
-def test_every_planted_item_is_found_and_nothing_else(corpus, monkeypatch, block):
-    monkeypatch.setattr(d, "BLOCK_ITEMS", block)
+@pytest.mark.parametrize("blocks", [3, 128])
+def test_every_planted_item_is_found_and_nothing_else(corpus, monkeypatch, blocks):
+    monkeypatch.setattr(d, "BLOCKS", blocks)
     items, texts, planted = corpus
     found = d.ItemIndex(list(items), list(items.values())).search(pa.array(texts))
     assert {(row, item) for row, item, *_ in found} == planted

@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from touchline.llm.text_bytes import as_bytes, map_texts, mix, prefix_hash, span_hash, spans_of
 
 K1, B = 1.2, 0.75
-BLOCK_ITEMS = 64
+# Blocks of an index. More blocks skip more items, and cost more to look through.
+BLOCKS = 128
 # An item is retrieved when a passage reaches this share of the score of the item itself.
-MIN_SCORE = 0.5
+MIN_SCORE = 0.65
 SHINGLE_WORDS = 5
 MIN_OVERLAP = 0.8
 # More items are indexed and searched in turns, so that an index stays small enough to send to every task.
@@ -86,14 +87,15 @@ class ItemIndex:
         self.own_score = np.bincount(self.post_item, self.post_weight, minlength=len(texts))
         self.threshold = MIN_SCORE * self.own_score
         # Block maxima, by word and block.
-        blocks = len(texts) // BLOCK_ITEMS + 1
-        keys, where = np.unique(post_term * blocks + self.post_item // BLOCK_ITEMS, return_inverse=True)
+        self.per_block = len(texts) // BLOCKS + 1
+        blocks = len(texts) // self.per_block + 1
+        keys, where = np.unique(post_term * blocks + self.post_item // self.per_block, return_inverse=True)
         self.max_weight = np.zeros(len(keys))
         np.maximum.at(self.max_weight, where, self.post_weight)
         self.max_block, self.blocks = keys % blocks, blocks
         self.max_first = np.searchsorted(keys // blocks, np.arange(len(self.vocabulary) + 1))
         self.block_threshold = np.full(blocks, np.inf)
-        np.minimum.at(self.block_threshold, np.arange(len(texts)) // BLOCK_ITEMS, self.threshold)
+        np.minimum.at(self.block_threshold, np.arange(len(texts)) // self.per_block, self.threshold)
         # Frequent words whose highest weights together stay below half of every threshold find nothing alone.
         highest = np.zeros(len(self.vocabulary))
         np.maximum.at(highest, post_term, self.post_weight)
@@ -126,14 +128,16 @@ class ItemIndex:
         bound = np.bincount(where, self.max_weight[post], minlength=len(keys)) + self.aside_weight
         keys = keys[bound >= self.block_threshold[keys % self.blocks]]
         found: dict[tuple[int, int], tuple[float, float, float]] = {}
-        for number in np.unique(keys // self.blocks):
-            wanted = keys[keys // self.blocks == number] % self.blocks
+        numbers, begin = np.unique(keys // self.blocks, return_index=True)
+        for number, low, high in zip(numbers.tolist(), begin.tolist(), [*begin[1:].tolist(), len(keys)]):
+            wanted = np.zeros(self.blocks, bool)
+            wanted[keys[low:high] % self.blocks] = True
             row = int(np.searchsorted(offset, number, side="right") - 1)
             start = first[row] + (number - offset[row]) * self.stride
             span = slice(start, min(start + 2 * self.stride, first[row + 1]))
             terms = np.unique(at[span][known[span]])
             post, _ = _expand(self.post_first[terms], self.post_first[terms + 1])
-            post = post[np.isin(self.post_item[post] // BLOCK_ITEMS, wanted)]
+            post = post[wanted[self.post_item[post] // self.per_block]]
             scores = np.bincount(self.post_item[post], self.post_weight[post], minlength=len(self.ids))
             for item in np.flatnonzero((scores >= self.threshold) & (scores > 0)):
                 question, answer = (
