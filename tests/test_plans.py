@@ -105,3 +105,22 @@ def test_heavy_visitor_is_spread_and_numbered_exactly(spark):
 def test_chain_report_is_one_job_plan(spark, sample_dir):
     df = chain.chain_report(standard.read_current(spark, sample_dir), chain_params())
     assert "Exchange" in plan_text(df)
+
+
+def test_converters_are_chosen_before_the_journeys_are_shuffled(spark, sample_dir):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            chain.chain_report(standard.read_current(spark, sample_dir), chain_params()).explain()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    plan = out.getvalue()
+    # Plans are printed from the last step to the first.
+    numbering, dealt, cohort = plan.index("row_number()"), plan.index("REPARTITION_BY_COL"), plan.index("LeftSemi")
+    assert numbering < dealt < cohort
+    assert re.search(r"hashpartitioning\(ClientID#\d+, _bucket#\d+L?, \d+\), REPARTITION_BY_COL", plan)
