@@ -125,7 +125,9 @@ def fit_severity(docs: DataFrame, grades: DataFrame, texts: int = SAMPLE_TEXTS)
         return SeverityModel(np.zeros(1 << FEATURE_BITS), np.zeros(0))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
     share = F.element_at(F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, texts / n))]), F.col("grade"))
-    sample = docs.select("doc_id", "text").join(usable.where(draw < share), "doc_id")
+    # The draw is bounded, so only it is sent around and the texts stay where they are.
+    drawn = usable.where(draw < share).limit(2 * texts * len(counts))
+    sample = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
 
     def build():
         def work(part: pa.RecordBatch) -> pa.RecordBatch:
