@@ -63,10 +63,10 @@ def test_matches_brute_force(spark, monkeypatch, seed, crowded, block):
 
 def test_whole_characters_stay_readable(spark):
     shared = "é" * 30
-    docs = spark.createDataFrame([(1, "x" + shared, "en", 31), (2, "y" + shared + "end", "de", 34), (3, "x" + shared, None, 31), (4, None, None, None)], "doc_id long, text string, lang string, n_chars int")
+    docs = spark.createDataFrame([(1, "x" + shared, "en", 31), (2, "y" + shared + "end", "de", 34), (3, "x" + shared, None, 31), (4, None, None, None), (None, "x" + shared, None, 31)], "doc_id long, text string, lang string, n_chars int")
     left = repeats.without_repeats(spark, docs, "")
     assert left.columns == docs.columns
-    assert {r.doc_id: (r.text, r.n_chars) for r in left.collect()} == {1: ("x" + shared, 31), 2: ("yend", 4), 4: ("", 0)}
+    assert {r.doc_id: (r.text, r.n_chars) for r in left.collect()} == {1: ("x" + shared, 31), 2: ("yend", 4), 4: ("", 0), None: ("x" + shared, 31)}
 
 
 def test_an_empty_table(spark):

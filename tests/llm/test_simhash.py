@@ -92,7 +92,7 @@ def test_empty_and_single_tables(spark):
 
 
 def test_one_document_of_each_group_stays(spark):
-    rows = [(4, "same text here now", "de"), (2, "same text here now", None), (9, "another text, quite different", "en")]
+    rows = [(4, "same text here now", "de"), (2, "same text here now", None), (9, "another text, quite different", "en"), (None, "same text here now", "en")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = simhash.keep_one_of_each(spark, docs, "")
-    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.select(F.col("doc_id")).collect()) == [2, 9]
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.select(F.col("doc_id")).collect()} == {2, 9, None}

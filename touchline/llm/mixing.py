@@ -147,4 +147,4 @@ def mixed_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     """The documents of the mix with all their columns, once for each pass of the mix that reads them."""
     order = mix_sources(docs).select(F.col("doc_id").alias("mix_doc_id"), "mix_pass", "mix_block", "mix_order")
     order = order.dropDuplicates(["mix_doc_id", "mix_pass"])
-    return docs.join(order, F.col("doc_id") == F.col("mix_doc_id")).drop("mix_doc_id")
+    return docs.join(order, F.col("doc_id").eqNullSafe(F.col("mix_doc_id"))).drop("mix_doc_id")

@@ -168,6 +168,9 @@ def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate component, unchanged."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """The document with the smallest id of every near-duplicate component, unchanged.
+
+    Rows that repeat a kept id stay, and so do rows without an id.
+    """
+    others = near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
+    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
