@@ -1,7 +1,7 @@
 """Identify the language of whole texts by how well each language's dictionary compresses them.
 
 For every language, a bounded sample of labelled texts becomes a zstandard
-raw-content dictionary. A text is lower-cased and cut into blocks, each block is compressed
+raw-content dictionary. Only letters count, in lower case. A text is cut into blocks, each block is compressed
 once with every dictionary, and the language with the smallest total wins.
 When the runner-up comes close, the decision is marked as rejected.
 """
@@ -27,9 +27,10 @@ SAMPLE_CHARS = 1500
 # Texts are compressed in blocks, so that the dictionary counts throughout a long text.
 BLOCK_BYTES = 2048
 # A decision is rejected when the best dictionary saves less than this share over the second best.
-MIN_MARGIN = 0.01
+MIN_MARGIN = 0.005
 
 _LETTER = r"\p{L}"
+_OTHER = r"[^\p{L}]+"
 
 
 def fit_dictionaries(
@@ -51,7 +52,7 @@ def fit_dictionaries(
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
     share = F.element_at(F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, texts / n))]), F.col("lang"))
     picked = labelled.where(draw < share).select(
-        "lang", F.lower(F.substring("text", 1, chars)).alias("text"), draw.alias("draw")
+        "lang", F.lower(F.regexp_replace(F.substring("text", 1, chars), _OTHER, " ")).alias("text"), draw.alias("draw")
     )
     # A hash bounds the sample only on average: equal texts are drawn together, so they count once.
     sample = picked.distinct().orderBy("draw", "lang", "text").limit(3 * texts * len(counts)).collect()
@@ -90,7 +91,7 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], min_margi
             return [sum(len(coder.compress(cut)) for cut in cuts) for coder in coders]
 
         def work(part: pa.RecordBatch) -> pa.RecordBatch:
-            data, offsets = as_bytes(pc.utf8_lower(part["text"]))
+            data, offsets = as_bytes(pc.utf8_lower(pc.replace_substring_regex(part["text"], _OTHER, " ")))
             held = memoryview(data)
             lettered = pc.fill_null(pc.match_substring_regex(part["text"], _LETTER), False).to_numpy(zero_copy_only=False)
             pred, score, rejected = [UNDETERMINED] * len(part), np.zeros(len(part)), np.ones(len(part), bool)

@@ -75,8 +75,9 @@ def _power_table(kind: str, n: int) -> np.ndarray:
 def prefix_hash(data: np.ndarray, lower: bool = False) -> np.ndarray:
     """Running polynomial hash modulo 2**64; :func:`span_hash` reads the hash of any span from it."""
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_LOWER_VALUES if lower else _BYTE_VALUES)[data] * _power_table("up", len(data))[: len(data)], out=sums[1:])
-    return sums
+    np.take(_LOWER_VALUES if lower else _BYTE_VALUES, data, out=sums[1:])
+    sums[1:] *= _power_table("up", len(data))[: len(data)]
+    return np.cumsum(sums, out=sums)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
