@@ -19,6 +19,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -161,7 +162,9 @@ def _block_strings(docs: pa.Table, anchors: pa.Table, buckets: int) -> pa.Table:
     values, packed = _pack(_buckets(keys[sent], buckets), keys[sent], docs_of[sent], first[sent], sizes[sent])
     text = data[_gather(first[sent], sizes[sent])]
     ends = np.cumsum([np.frombuffer(s, np.int64).sum() for s in packed[3]]).astype(int).tolist()
-    packed.append([text[a:b].tobytes() for a, b in zip([0, *ends], ends)])
+    # Texts in random order hardly shrink in the shuffle's own compression.
+    pack = zstandard.ZstdCompressor(level=1).compress
+    packed.append([pack(text[a:b].tobytes()) for a, b in zip([0, *ends], ends)])
     block = docs["block"][0].as_py()
     values = np.append(values.astype(np.int64), block % buckets)
     rest = [b"", b"", places.tobytes(), spans.tobytes(), b""]
@@ -181,8 +184,9 @@ def first_holders(strings: list[bytes], docs: list[int]) -> list[np.ndarray]:
     order = np.array(suffix_array(text.tolist()))
     order = order[holds[order]]
     # Suffixes that begin with the same window are neighbours.
-    view = np.lib.stride_tricks.sliding_window_view(text, MIN_BYTES)
-    new = np.concatenate([[True], (view[order[1:]] != view[order[:-1]]).any(axis=1)])
+    new = np.arange(len(order)) == 0
+    for k in range(MIN_BYTES):
+        new[1:] |= text[order[1:] + k] != text[order[:-1] + k]
     owner = np.repeat(np.array(docs, np.int64), sizes)
     least = np.minimum.reduceat(owner[order], np.flatnonzero(new))[np.cumsum(new) - 1]
     result = np.zeros(len(text), np.int64)
@@ -200,7 +204,8 @@ def _covered(strings: pa.Table) -> pa.Table:
     done = ~keyed[place_rows]
     out = [(place_rows[done], places[done], sizes[done])]
     places, sizes = places[~done], sizes[~done]
-    data = _unpack(strings["bytes"], np.uint8)[0]
+    unpack = zstandard.ZstdDecompressor().decompress
+    data = np.frombuffer(b"".join(unpack(x.as_py()) for x, keep in zip(strings["bytes"], keyed) if keep), np.uint8)
     starts = np.cumsum(sizes) - sizes
     prefix = prefix_hash(data)
 
@@ -214,7 +219,8 @@ def _covered(strings: pa.Table) -> pa.Table:
     # Of the others, only stretches of windows that occur twice under their anchor can be repeated.
     own = np.flatnonzero(~later)
     own = own[np.argsort(keys[own], kind="stable")]
-    own = own[(np.bincount(np.unique(keys[own], return_inverse=True)[1]) > 1)[np.unique(keys[own], return_inverse=True)[1]]] if len(own) else own
+    _, group, members = np.unique(keys[own], return_inverse=True, return_counts=True)
+    own = own[members[group] > 1]
     counts = sizes[own] - MIN_BYTES + 1
     window, string = _gather(starts[own], counts), np.repeat(np.arange(len(own)), counts)
     _, same, amount = np.unique(mix(keys[own][string] + span_hash(prefix, window, window + MIN_BYTES)), return_inverse=True, return_counts=True)
@@ -224,15 +230,14 @@ def _covered(strings: pa.Table) -> pa.Table:
     closes = np.flatnonzero(shared & (np.concatenate([edge[1:], [True]]) | ~np.concatenate([shared[1:], [False]]))) if len(string) else begins
     parent, begin, size = own[string[begins]], window[begins], closes - begins + MIN_BYTES
     groups = np.flatnonzero(np.concatenate([[True], keys[parent[1:]] != keys[parent[:-1]]])) if len(parent) else parent
-    held = data.tobytes()
-    found = []
+    held, found = data.tobytes(), []
     for low, high in zip(groups.tolist(), [*groups[1:].tolist(), len(parent)]):
-        members: dict[bytes, list[int]] = {}
+        stretches: dict[bytes, list[int]] = {}
         for k in range(low, high):
-            members.setdefault(held[begin[k] : begin[k] + size[k]], []).append(k)
-        first = [int(docs[parent[ks]].min()) for ks in members.values()]
-        holders = first_holders(list(members), first) if len(members) > 1 else [np.full(size[low] - MIN_BYTES + 1, first[0])]
-        for ks, holder in zip(members.values(), holders):
+            stretches.setdefault(held[begin[k] : begin[k] + size[k]], []).append(k)
+        first = [int(docs[parent[ks]].min()) for ks in stretches.values()]
+        holders = first_holders(list(stretches), first) if len(stretches) > 1 else [np.full(size[low] - MIN_BYTES + 1, first[0])]
+        for ks, holder in zip(stretches.values(), holders):
             for k in ks:
                 begins_at, lengths = _runs(holder < docs[parent[k]])
                 shift = places[parent[k]] + begin[k] - starts[parent[k]]
@@ -246,6 +251,11 @@ def _covered(strings: pa.Table) -> pa.Table:
     return pa.table({"block": blocks, "places": pa.array(packed[0], pa.binary()), "sizes": pa.array(packed[1], pa.binary())})
 
 
+def _per_text(marks: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How many bytes of each text are marked."""
+    return np.diff(np.concatenate([[0], np.cumsum(marks)])[offsets])
+
+
 def _cut(docs: pa.Table, spans: pa.Table, whole_characters: bool) -> pa.Table:
     table, data, offsets = _ordered(docs)
     places, sizes = _unpack(spans["places"], np.int64)[0], _unpack(spans["sizes"], np.int64)[0]
@@ -258,11 +268,10 @@ def _cut(docs: pa.Table, spans: pa.Table, whole_characters: bool) -> pa.Table:
         removed = np.repeat(np.logical_and.reduceat(removed, leads), np.diff(np.append(leads, len(data))))
     before = np.concatenate([[False], removed[:-1]]) if len(data) else removed
     before[offsets[:-1][offsets[:-1] < len(data)]] = False
-    total = lambda marks: np.diff(np.concatenate([[0], np.cumsum(marks)])[offsets])
     left = data[~removed].tobytes()
-    ends = np.concatenate([[0], np.cumsum(np.diff(offsets) - total(removed))])
+    ends = np.concatenate([[0], np.cumsum(np.diff(offsets) - _per_text(removed, offsets))])
     kept = [left[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
-    return pa.table({"doc_id": table["doc_id"], "kept": pa.array(kept, pa.binary()), "n_bytes": np.diff(offsets), "n_spans": total(removed & ~before)})
+    return pa.table({"doc_id": table["doc_id"], "kept": pa.array(kept, pa.binary()), "n_bytes": np.diff(offsets), "n_spans": _per_text(removed & ~before, offsets)})
 
 
 def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
@@ -303,11 +312,15 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents without passages that earlier ones hold; those of which nothing is left are dropped."""
-    cut = remove_repeats(docs, whole_characters=True)
+    """The documents without passages that earlier ones hold; those of which nothing is left are dropped.
+
+    A null text becomes an empty one. Rows without an id can't be named in the
+    result and stay as they are.
+    """
+    cut = remove_repeats(docs.where("doc_id IS NOT NULL"), whole_characters=True)
     left = cut.where((F.octet_length("kept") > 0) | (F.col("n_bytes") == 0))
     left = left.select(F.col("doc_id").alias("cut_id"), F.col("kept").cast("string").alias("cut_text")).dropDuplicates(["cut_id"])
     joined = docs.drop("text").join(left, F.col("doc_id") == F.col("cut_id")).withColumnRenamed("cut_text", "text")
     if "n_chars" in docs.columns:
         joined = joined.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return joined.select(docs.columns)
+    return joined.select(docs.columns).union(docs.where("doc_id IS NULL"))
