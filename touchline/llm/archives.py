@@ -10,6 +10,7 @@ for, and writes archives through Spark, so any storage it can write will do.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 import uuid
@@ -162,7 +163,7 @@ def warc_record(row: dict) -> bytes:
 
 
 def write_warc(records: DataFrame, path: str, per_file: int = RECORDS_PER_FILE) -> None:
-    """Write the rows of :func:`with_revisits` as WARC files below ``path``, which must not exist."""
+    """Write the rows of :func:`with_revisits` as compressed WARC files below ``path``, which must not exist."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -172,7 +173,7 @@ def write_warc(records: DataFrame, path: str, per_file: int = RECORDS_PER_FILE)
 
     # The text writer stores bytes as they are and closes each record with two line ends.
     lines = records.mapInArrow(build, "value binary").select(F.col("value").cast("string"))
-    lines.write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", per_file).text(path)
+    lines.write.options(lineSep="\r\n\r\n", compression="gzip", maxRecordsPerFile=per_file).text(path)
 
 
 def read_warc(spark: SparkSession, path: str, key_field: str) -> DataFrame:
@@ -185,7 +186,7 @@ def read_warc(spark: SparkSession, path: str, key_field: str) -> DataFrame:
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch["content"]:
-                yield pa.RecordBatch.from_pylist(list(_warc_rows(content.as_py(), key_field)), schema=schema)
+                yield pa.RecordBatch.from_pylist(list(_warc_rows(gzip.decompress(content.as_py()), key_field)), schema=schema)
 
     schema = pa.schema(
         [("capture_key", pa.int64()), ("record_id", pa.string()), ("record_type", pa.string()), ("refers_to", pa.string()), ("digest", pa.string()), ("n_bytes", pa.int64())]
