@@ -65,6 +65,16 @@ def test_question_without_its_answer_is_no_leak():
     assert [(row, i) for row, i, *_ in index.search(pa.array(texts))] == [(1, 5)]
 
 
+def test_a_leak_without_its_rare_words_is_found():
+    # A made-up item whose first eight words are in no other item; all others are frequent.
+    rest = [f"word{k}" for k in range(50)]
+    told = f"{' '.join(rest[:40])}. {' '.join(rest[40:])}."
+    items = [f"{' '.join(f'rare{k}' for k in range(8))} {told}"]
+    items += [f"{' '.join(rest)} other{k}" for k in range(40)] + [f"filler{k} thing{k}" for k in range(60)]
+    found = d.ItemIndex(list(range(len(items))), items).search(pa.array([told]))
+    assert 0 in {item for _, item, *_ in found}
+
+
 def test_odd_rows_and_empty_tables(spark, monkeypatch):
     monkeypatch.setattr(d, "INDEX_ITEMS", 2)
     items = spark.createDataFrame([(1, "alpha beta gamma delta epsilon"), (1, "zeta eta theta iota kappa"), (2, ""), (3, None), (None, "x y")], "item_id long, text string")

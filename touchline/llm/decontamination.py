@@ -24,7 +24,7 @@ K1, B = 1.2, 0.75
 # Blocks of an index. More blocks skip more items, and cost more to look through.
 BLOCKS = 128
 # An item is retrieved when a passage reaches this share of the score of the item itself.
-MIN_SCORE = 0.65
+MIN_SCORE = 0.5
 SHINGLE_WORDS = 5
 MIN_OVERLAP = 0.8
 # More items are indexed and searched in turns, so that an index stays small enough to send to every task.
