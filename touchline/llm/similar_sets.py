@@ -372,7 +372,7 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     sizes = sets.where(F.col("n_shingles") <= 2 * MOST_SMALL).groupBy("n_shingles").agg(F.count(F.lit(1)), F.sum("crowd"))
     limit = small_set_limit([tuple(r) for r in sizes.collect()], percent)
 
-    entries = list_entries(sets, limit, percent).checkpoint()
+    entries = list_entries(sets, limit, percent)
     shared = entries.groupBy("key").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
     short = sets.select("node", F.col("n_shingles").alias("size"), "short")
     entries = entries.join(shared, "key").join(short, "node").checkpoint()
