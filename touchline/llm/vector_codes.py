@@ -133,11 +133,12 @@ def settle(members: DataFrame, since: list[np.ndarray], shape: tuple[int, int, i
 
 def updated(books: np.ndarray, sums: DataFrame) -> np.ndarray:
     """Codebooks with every entry that has members replaced by their mean, rounded down."""
-    each = sums.select("position", "entry", "members", F.posexplode("part").alias("place", "value"))
-    total = each.groupBy("position", "entry", "place").agg(F.sum("value").alias("value"), F.sum("members").alias("members")).toArrow()
-    at = tuple(total[c].to_numpy() for c in ("position", "entry", "place"))
+    width = [F.sum(F.col("part")[k]).alias(f"c{k}") for k in range(books.shape[2])]
+    total = sums.groupBy("position", "entry").agg(F.sum("members").alias("members"), *width).toArrow()
     new = books.copy()
-    new[at] = total["value"].to_numpy() // total["members"].to_numpy()
+    if total.num_rows:
+        summed = np.stack([c.to_numpy() for c in total.columns[3:]], axis=1)
+        new[total["position"].to_numpy(), total["entry"].to_numpy()] = summed // total["members"].to_numpy()[:, None]
     return new
 
 
