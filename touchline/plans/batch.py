@@ -6,16 +6,18 @@ path goes to the runs whose window holds its conversion.
 
 Writing is resumable. Each run's counts go to ``<base>/<output_path>/<run
 name>`` and its details to ``<base>/<output_path>/_details/<run name>``. The
-paths of all pending runs are staged once as a table; each run's folders are
-then written from it and the run is appended to a ledger of completed runs.
-A restart skips runs already in the ledger and rewrites the rest whole, so a
-run stopped mid-write leaves no partial rows in the final output.
+paths of all pending runs are staged once as a table, and the folders of all
+runs are written from it together. Complete folders are then moved to their
+places run by run, and each run is noted in a ledger. A restart skips runs that
+the ledger last saw with the same parameters and redoes the rest, so a stop at
+any point leaves every run's last complete output in place.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,12 +30,9 @@ from touchline.session import state_dir
 from touchline.params import DEFAULT_LOOKBACK, TRANSIT_GOAL, day_start_ms
 from touchline.sources import hits as hit_io
 from touchline.sources import sinks
-from touchline.sources.fs import delete_own, exists
+from touchline.sources.fs import delete_own, exists, write_text
 from touchline.sources.requests import parse_requests, validate_requests
 
-# Runs whose outputs are written at the same time.
-WRITE_THREADS = 8
-
 LEDGER_DIR = "_completed_runs"
 REJECTED_DIR = "_rejected_requests"
 DETAILS_DIR = "_details"
@@ -168,11 +167,23 @@ LEDGER_SCHEMA = T.StructType([T.StructField("run_name", T.StringType()), T.Struc
 
 
 def completed_runs(spark: SparkSession, base: str) -> DataFrame:
-    """The ledger of runs whose output is complete, each with a key made of all its parameters."""
+    """The last completion of every run name, with a key made of all parameters it ran with."""
     ledger = f"{base.rstrip('/')}/{LEDGER_DIR}"
     if not exists(spark, ledger):
         return spark.createDataFrame([], LEDGER_SCHEMA)
-    return spark.read.schema(LEDGER_SCHEMA).option("recursiveFileLookup", "true").parquet(ledger)
+    entries = spark.read.schema(LEDGER_SCHEMA).json(ledger)
+    return entries.groupBy("run_name").agg(F.max_by("run_key", "completed_at").alias("run_key"), F.max("completed_at").alias("completed_at"))
+
+
+def _write_all_runs(staged: DataFrame, names: list[str], folder: str) -> None:
+    """Details and ranked counts of all runs in two jobs, one sub-folder ``run=<place in names>`` for each run."""
+    numbers = staged.sparkSession.createDataFrame(list(enumerate(names)), "run int, run_name string")
+    rows = staged.join(numbers, "run_name").drop("run_name")
+    # Rebalancing gives small runs one file each and parts the rows of large ones.
+    details = rows.select("run", "ClientID", "user_path", "timeline").hint("rebalance", "run")
+    details.write.partitionBy("run").options(**sinks.CSV_OPTIONS).csv(f"{folder}/details")
+    ranked = paths.path_counts(rows, by=("run",)).repartition("run").sortWithinPartitions("run", F.desc("count"), "user_path")
+    ranked.write.partitionBy("run").options(**sinks.CSV_OPTIONS).csv(f"{folder}/counts")
 
 
 def run_batch(spark: SparkSession, data_dir: str, base: str, *, max_runs: int | None = None) -> BatchResult:
@@ -181,14 +192,10 @@ def run_batch(spark: SparkSession, data_dir: str, base: str, *, max_runs: int |
     Rejected requests are written with their reasons to ``<base>/_rejected_requests``.
 
     The paths of all chosen runs are computed in one plan and staged once as
-    a Parquet table partitioned by run (a written table cuts the lineage, so
-    a lost executor costs a stage, not the batch). Each run's details and
-    ranked counts are then written from the stage with Spark's overwrite
-    mode (several runs at once, each to its own folders), and only then is
-    the run added to the ledger, one entry folder per run; a run stopped before
-    that is rewritten whole on restart. ``max_runs`` bounds how many runs
-    this invocation takes on; a later call continues with the rest, in
-    run-name order.
+    a Parquet table (a written table cuts the lineage, so a lost executor costs
+    a stage, not the batch). The number of Spark jobs doesn't depend on the number
+    of runs. ``max_runs`` bounds how many runs this invocation takes on; a
+    later call continues with the rest, in run-name order.
     """
     base = base.rstrip("/")
     requests = read_requests(spark, data_dir)
@@ -197,47 +204,45 @@ def run_batch(spark: SparkSession, data_dir: str, base: str, *, max_runs: int |
     )
     runs = batch_runs(requests)
     # A later request may use a run's name with other parameters; its output replaces the earlier one.
-    done = runs.join(completed_runs(spark, base).select("run_name", "run_key").distinct(), ["run_name", "run_key"], "left_semi").select("run_name")
-    todo = runs.join(done, "run_name", "left_anti")
-    todo_names = sorted(r["run_name"] for r in todo.select("run_name").collect())
-    skipped = sorted(r["run_name"] for r in done.collect())
-    take = todo_names if max_runs is None else todo_names[:max_runs]
+    done = completed_runs(spark, base).select("run_name", "run_key", F.lit(True).alias("done"))
+    known = runs.join(done, ["run_name", "run_key"], "left").select("run_name", "run_key", "output_path", "done").collect()
+    skipped = sorted(r["run_name"] for r in known if r["done"])
+    todo = sorted((r for r in known if not r["done"]), key=lambda r: r["run_name"])
+    take = todo if max_runs is None else todo[:max_runs]
+    left = [r["run_name"] for r in todo[len(take) :]]
     if not take:
-        return BatchResult([], skipped, todo_names)
-    chosen = todo.where(F.col("run_name").isin(take))
-    chosen_runs = {r["run_name"]: r for r in chosen.select("run_name", "output_path", "run_key").collect()}
+        return BatchResult([], skipped, left)
+    names = [r["run_name"] for r in take]
 
     staging = f"{base}/{STAGING_DIR}/{uuid.uuid4().hex}"
-    batch_details(hits_with_origin(spark, data_dir), chosen).write.partitionBy("run_name").parquet(staging)
-    staged = spark.read.parquet(staging)
-
-    def write_run(name: str) -> None:
-        out_dir = f"{base}/{chosen_runs[name]['output_path'].strip('/')}"
-        rows = staged.where(F.col("run_name") == F.lit(name)).select("ClientID", "user_path", "timeline")
-        sinks.write_details_csv(rows, f"{out_dir}/{DETAILS_DIR}/{name}")
-        sinks.write_ranked_csv(paths.rank_path_counts(paths.path_counts(rows)), f"{out_dir}/{name}")
-        entry = spark.createDataFrame([(name, chosen_runs[name]["run_key"])], "run_name string, run_key long")
-        entry = entry.withColumn("completed_at", F.current_timestamp())
-        entry.coalesce(1).write.parquet(f"{base}/{LEDGER_DIR}/{uuid.uuid4().hex}")
-
-    # Runs write to separate folders, so their small write jobs can run side by side.
-    with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
-        list(pool.map(write_run, take))
+    batch_details(hits_with_origin(spark, data_dir), runs.where(F.col("run_name").isin(names))).write.parquet(f"{staging}/paths")
+    _write_all_runs(spark.read.parquet(f"{staging}/paths"), names, staging)
+    headers = {"details": "ClientID,user_path,timeline", "counts": "user_path,count"}
+    for number, run in enumerate(take):
+        out_dir = f"{base}/{run['output_path'].strip('/')}"
+        for kind, target in (("details", f"{out_dir}/{DETAILS_DIR}/{run['run_name']}"), ("counts", f"{out_dir}/{run['run_name']}")):
+            folder = f"{staging}/{kind}/run={number}"
+            if not exists(spark, folder):  # a run without any path
+                write_text(spark, f"{folder}/part-00000.csv", headers[kind] + "\n")
+            write_text(spark, f"{folder}/_SUCCESS", "")
+            sinks.publish_folder(spark, folder, target)
+        now = dt.datetime.now(dt.timezone.utc)
+        entry = {"run_name": run["run_name"], "run_key": run["run_key"], "completed_at": now.isoformat()}
+        write_text(spark, f"{base}/{LEDGER_DIR}/{uuid.uuid4().hex}.json", json.dumps(entry))
     delete_own(spark, staging)
-    return BatchResult(take, skipped, [n for n in todo_names if n not in take])
+    return BatchResult(names, skipped, left)
 
 
 def read_batch_output(spark: SparkSession, data_dir: str, base: str) -> DataFrame:
-    """The counts of every completed run, read back from their folders."""
+    """The counts of every run completed with its present parameters, read back from their folders in one scan."""
     base = base.rstrip("/")
-    runs = batch_runs(read_requests(spark, data_dir))
-    done = completed_runs(spark, base).select("run_name").distinct()
-    rows = sorted((r["run_name"], r["output_path"]) for r in runs.join(done, "run_name").select("run_name", "output_path").collect())
-    out = spark.createDataFrame([], "run_name string, user_path string, count bigint")
-    for name, out_path in rows:
-        one = sinks.read_report_csv(spark, f"{base}/{out_path.strip('/')}/{name}", "user_path string, count bigint")
-        out = out.unionByName(one.select(F.lit(name).alias("run_name"), "user_path", "count"))
-    return out
+    runs = batch_runs(read_requests(spark, data_dir)).join(completed_runs(spark, base), ["run_name", "run_key"])
+    folders = [f"{base}/{r['output_path'].strip('/')}/{r['run_name']}" for r in runs.select("run_name", "output_path").collect()]
+    if not folders:
+        return spark.createDataFrame([], "run_name string, user_path string, count bigint")
+    folder = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
+    name = F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
+    return sinks.read_report_csv(spark, folders, "user_path string, count bigint").select(name.alias("run_name"), "user_path", "count")
 
 
 def resumed_request_batch(spark: SparkSession, data_dir: str, first_runs: int = 3) -> DataFrame:

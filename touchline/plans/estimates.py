@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from touchline.functions.channels import KNOWN_SOURCES, channel_col
 from touchline.functions.time import utc_month
-from touchline.operators import approx
+from touchline.operators import approx, paths
 from touchline.params import chain_params, day_start_ms
-from touchline.plans.standard import chain_path_details, read_current
+from touchline.plans import chain
+from touchline.plans.standard import read_current
 from touchline.sources import hits as hit_io
 
 # The months of the current export.
@@ -48,18 +49,17 @@ def approx_cohort_size(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _durations(spark: SparkSession, data_dir: str) -> DataFrame:
-    times = F.split("timeline", "=>")
-    return chain_path_details(spark, data_dir).select(
-        (F.element_at(times, -1).cast("bigint") - F.element_at(times, 1).cast("bigint")).alias("duration_ms")
-    )
+def _converting_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return chain.chain_paths(read_current(spark, data_dir), chain_params()).where("converted")
 
 
 def approx_time_to_conversion_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile of first touch to conversion, in ms."""
-    return approx.quantiles(_durations(spark, data_dir), "duration_ms")
+    took = F.element_at("times", -1) - F.element_at("times", 1)
+    return approx.quantiles(_converting_paths(spark, data_dir).select(took.alias("duration_ms")), "duration_ms")
 
 
 def approx_top_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most frequent converting paths from a one-pass Misra-Gries summary."""
-    return approx.heavy_hitters(chain_path_details(spark, data_dir), "user_path", top=20, k=2_000)
+    found = _converting_paths(spark, data_dir).select(paths.render_path().alias("user_path"))
+    return approx.heavy_hitters(found, "user_path", top=20, k=2_000)
