@@ -1,38 +1,84 @@
 """The incremental details store against a full rebuild."""
 
+import random
+
 from compare import assert_same, duck, norm
 from pyspark.sql import functions as F
 
+from touchline.operators import journeys, paths, stretches
 from touchline.params import chain_params, day_start_ms
 from touchline.plans import incremental, standard_sql
 from touchline.plans.chain import chain_path_details, chain_report
 from touchline.sources import hits as hit_io
 
+DETAIL = ("ClientID", "user_path", "timeline")
+
+
+def rows(df, *columns):
+    return sorted(norm(tuple(r)) for r in df.select(*columns or df.columns).collect())
+
 
 def test_refresh_equals_rebuild(spark, sample_dir, tmp_path):
     raw = spark.read.parquet(hit_io.table_path(sample_dir, "hits"))
     cut = F.timestamp_millis(F.lit(day_start_ms("2025-03-20")))
     p = chain_params()
     store = str(tmp_path / "store")
-    incremental.build_store(spark, hit_io.conform_hits(raw.where(F.col("loaded_at") < cut)), p, store, buckets=8)
-    before = {(r["bucket"], norm(tuple(r))) for r in incremental.read_details(spark, store).collect()}
-    new = raw.where(F.col("loaded_at") >= cut)
-    changed = {r["ClientID"] for r in incremental.changed_clients(hit_io.conform_hits(new), p).collect()}
-    assert incremental.refresh_store(spark, hit_io.conform_hits(raw), hit_io.conform_hits(new), p, store, buckets=8) > 0
-
-    got = incremental.read_details(spark, store).select("ClientID", "user_path", "timeline")
-    want = chain_path_details(hit_io.conform_hits(raw), p)
-    assert sorted(norm(tuple(r)) for r in got.collect()) == sorted(norm(tuple(r)) for r in want.collect())
-    after = {(r["bucket"], norm(tuple(r))) for r in incremental.read_details(spark, store).collect()}
-    untouched = {x for x in before if x[1][0] not in changed}
-    assert untouched <= after
-
-    counts = sorted(norm(tuple(r)) for r in incremental.read_counts(spark, store).collect())
-    assert counts == sorted(norm(tuple(r)) for r in chain_report(hit_io.conform_hits(raw), p).collect())
-
-    empty = raw.where(F.lit(False))
-    assert incremental.refresh_store(spark, hit_io.conform_hits(raw), hit_io.conform_hits(empty), p, store, buckets=8) == 0
-    assert {(r["bucket"], norm(tuple(r))) for r in incremental.read_details(spark, store).collect()} == after
+    earlier, new = (hit_io.conform_hits(raw.where(c)) for c in (F.col("loaded_at") < cut, F.col("loaded_at") >= cut))
+    incremental.build_store(spark, earlier, p, store)
+    before = set(rows(incremental.read_details(spark, store)))
+    assert incremental.refresh_store(spark, earlier, new, p, store) > 0
+    assert rows(incremental.read_details(spark, store), *DETAIL) == rows(chain_path_details(hit_io.conform_hits(raw), p))
+    assert rows(incremental.read_counts(spark, store)) == rows(chain_report(hit_io.conform_hits(raw), p))
+    after = rows(incremental.read_details(spark, store))
+    assert len(before & set(after)) > len(before) / 2
+
+    # Repeating a refresh, as after a stop, changes nothing; neither does one without hits.
+    assert incremental.refresh_store(spark, earlier, new, p, store) > 0
+    assert rows(incremental.read_details(spark, store)) == after
+    assert incremental.refresh_store(spark, hit_io.conform_hits(raw), new.where(F.lit(False)), p, store) == 0
+    assert rows(incremental.read_details(spark, store)) == after
+
+
+def test_one_late_hit_of_a_heavy_visitor_rewrites_one_path(spark, sample_dir, tmp_path):
+    p = chain_params()
+    hits = hit_io.conform_hits(spark.read.parquet(hit_io.table_path(sample_dir, "hits")))
+    store = str(tmp_path / "store")
+    incremental.build_store(spark, hits, p, store)
+    before = set(rows(incremental.read_details(spark, store)))
+    heavy = incremental.read_details(spark, store).where("ClientID = 'undefined' AND timeline LIKE '%=>%'").orderBy("closed_at").first()
+    late = hits.where("ClientID = 'undefined' AND src = 'bq' AND ProjectID = 2").limit(1)
+    late = late.withColumn("HitTimeStamp", F.lit(heavy["closed_at"] - 1)).withColumn("goal", F.lit(None).cast("long"))
+    late = spark.createDataFrame(late.collect(), late.schema)
+    assert incremental.refresh_store(spark, hits, late, p, store) == 1
+    after = set(rows(incremental.read_details(spark, store)))
+    assert len(after - before) == len(before - after) == 1
+    assert rows(incremental.read_details(spark, store), *DETAIL) == rows(chain_path_details(hits.unionByName(late), p))
+
+
+def test_stretches_hold_exactly_the_paths_that_change(spark):
+    rng = random.Random(4)
+    touches = [
+        (f"c{rng.randrange(6)}", rng.randrange(60) * 500, rng.random() < 0.3, rng.choice("ABC"), rng.random() < 0.05) for _ in range(600)
+    ]
+    df = spark.createDataFrame(touches, "ClientID string, HitTimeStamp long, is_conversion boolean, channel string, is_new boolean")
+
+    def closed(t):
+        return rows(paths.path_details(stretches.closed_paths(t, 0, 10**9)))
+
+    near = stretches.around_new(df, bucket_ms=1000)
+    old, new = closed(df.where("NOT is_new")), closed(df)
+    near_old, near_new = closed(near.where("NOT is_new")), closed(near)
+    for row in near_old:
+        old.remove(row)
+    assert sorted(old + near_new) == new and old
+
+    numbered = journeys.number_journeys(df, stretches.FAR_FUTURE_MS, stretches.FAR_FUTURE_MS, cohort_only=False)
+    tails = {r[0]: r for r in rows(paths.open_paths(numbered))}
+    tail = near.where("in_tail")
+    numbered = journeys.number_journeys(tail, stretches.FAR_FUTURE_MS, stretches.FAR_FUTURE_MS, cohort_only=False)
+    found = {r[0]: r for r in rows(paths.open_paths(numbered))}
+    clients = {r[0] for r in rows(tail.select("ClientID").distinct())}
+    assert found == {c: tails[c] for c in clients if c in tails}
 
 
 def test_refresh_query_equals_details_sql(spark, sample_dir):
