@@ -55,3 +55,14 @@ def sessionize(hits: DataFrame, gap_ms: int = DEFAULT_GAP_MS, key: str = "Client
         F.max("HitTimeStamp").alias("last_ms"),
         F.count(F.lit(1)).alias("hits"),
     ).drop("_visit")
+
+
+def join_visits(visits: DataFrame, gap_ms: int = DEFAULT_GAP_MS, key: str = "ClientID") -> DataFrame:
+    """Visits put together where less than ``gap_ms`` lies between them; their hits add up."""
+    ordered = Window.partitionBy(key).orderBy("start_ms", "last_ms")
+    so_far = F.max("last_ms").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(F.col("start_ms") - so_far < F.lit(gap_ms), 0).otherwise(1)
+    numbered = visits.withColumn("_starts", starts).withColumn("_visit", F.sum("_starts").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(key, "_visit").agg(
+        F.min("start_ms").alias("start_ms"), F.max("last_ms").alias("last_ms"), F.sum("hits").alias("hits")
+    ).drop("_visit")
