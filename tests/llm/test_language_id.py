@@ -31,3 +31,9 @@ def test_without_labels_nothing_is_told(spark):
     assert li.fit_dictionaries(docs) == {}
     assert li.identify_language(docs, {}).first().lang_pred == "und"
     assert li.keep_identified(spark, docs.limit(0), "").count() == 0
+
+
+def test_a_language_with_one_repeated_text_and_a_late_part_are_learned(spark):
+    rows = [(k, "immer derselbe Satz", "de") for k in range(3000)] + [(5000, "1 " * 3000 + "the end of the text", "en")]
+    dictionaries = li.fit_dictionaries(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert dictionaries["de"] == b"immer derselbe satz" and b"the end of the text" in dictionaries["en"]

@@ -78,3 +78,10 @@ def test_suffix_array_matches_sorting():
     for _ in range(3000):
         text = [rng.randrange(rng.choice([1, 2, 3, 9])) for _ in range(rng.randint(0, 40))]
         assert suffix_array(text) == sorted(range(len(text)), key=lambda k: text[k:])
+
+
+def test_texts_with_one_id_and_clashing_columns_survive(spark):
+    rows = [(1, "a first text", 0, 12), (1, "quite another text", 1, 18), (2, None, 2, 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, cut_id int, n_bytes int")
+    got = repeats.without_repeats(spark, docs, "")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([*rows[:2], (2, "", 2, 0)], key=str)

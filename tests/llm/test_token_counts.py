@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import pyarrow as pa
 import pytest
@@ -30,6 +31,17 @@ def test_odd_texts_match_the_library(library, monkeypatch):
         assert counter(pa.array(part, pa.string())).tolist() == [len(library.encode(t or "")) for t in part]
 
 
+@pytest.mark.parametrize("letters", ["abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", "日本語中文字"])
+def test_a_megabyte_without_spaces_takes_seconds(library, letters):
+    # Made up for the test: random letters, as in encoded data.
+    text = "".join(random.Random(5).choices(letters, k=1_000_000 // len(letters[0].encode())))
+    with open(MODEL, "rb") as f:
+        counter = tc.TextTokenCounter(f.read())
+    start = time.process_time()
+    assert counter(pa.array([text])).tolist() == [len(library.encode(text))]
+    assert time.process_time() - start < 30
+
+
 def test_documents_match_the_library(spark, sample_dir, library):
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sample_dir}/documents.parquet").collect()}
     for r in tc.document_token_counts(spark, sample_dir).collect():

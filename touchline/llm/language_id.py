@@ -40,20 +40,23 @@ def fit_dictionaries(
 
     Rows without a language or text teach nothing. The sample is drawn by a
     hash of the text, about ``texts`` rows of each language with at most
-    ``chars`` characters, so its size doesn't follow the corpus. More than
+    ``chars`` characters from its start, middle and end, so its size doesn't follow the corpus. More than
     ``languages`` different labels raise ``ValueError``.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)).select("lang", "text")
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().limit(languages + 1).collect()}
+    # Equal texts are drawn together, so different ones are counted.
+    texts_of = labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("n"))
+    counts = {r["lang"]: max(1, r["n"]) for r in texts_of.limit(languages + 1).collect()}
     if len(counts) > languages:
         raise ValueError(f"more than {languages} languages are labelled")
     if not counts:
         return {}
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
     share = F.element_at(F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, texts / n))]), F.col("lang"))
-    picked = labelled.where(draw < share).select(
-        "lang", F.lower(F.regexp_replace(F.substring("text", 1, chars), _OTHER, " ")).alias("text"), draw.alias("draw")
-    )
+    size, piece = F.length("text"), chars // 3
+    pieces = [F.substr("text", at.cast("int"), F.lit(piece)) for at in (F.lit(1), F.floor((size - piece) / 2), size - piece + 1)]
+    sampled = F.when(size <= chars, F.col("text")).otherwise(F.concat_ws(" ", *pieces))
+    picked = labelled.where(draw < share).select("lang", F.lower(F.regexp_replace(sampled, _OTHER, " ")).alias("text"), draw.alias("draw"))
     # A hash bounds the sample only on average: equal texts are drawn together, so they count once.
     sample = picked.distinct().orderBy("draw", "lang", "text").limit(3 * texts * len(counts)).collect()
     held: dict[str, list[str]] = {k: [] for k in counts}

@@ -144,7 +144,11 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents of the mix with all their columns, once for each pass of the mix that reads them."""
+    """The documents of the mix with all their columns, once for each pass of the mix that reads them.
+
+    Columns of ``docs`` that are named like those of the mix are replaced by them.
+    """
     order = mix_sources(docs).select(F.col("doc_id").alias("mix_doc_id"), "mix_pass", "mix_block", "mix_order")
     order = order.dropDuplicates(["mix_doc_id", "mix_pass"])
+    docs = docs.drop("mix_doc_id", "mix_pass", "mix_block", "mix_order")
     return docs.join(order, F.col("doc_id").eqNullSafe(F.col("mix_doc_id"))).drop("mix_doc_id")

@@ -315,12 +315,14 @@ def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     """The documents without passages that earlier ones hold; those of which nothing is left are dropped.
 
     A null text becomes an empty one. Rows without an id can't be named in the
-    result and stay as they are.
+    result and stay as they are. Texts that share an id are told apart by their size.
     """
     cut = remove_repeats(docs.where("doc_id IS NOT NULL"), whole_characters=True)
-    left = cut.where((F.octet_length("kept") > 0) | (F.col("n_bytes") == 0))
-    left = left.select(F.col("doc_id").alias("cut_id"), F.col("kept").cast("string").alias("cut_text")).dropDuplicates(["cut_id"])
-    joined = docs.drop("text").join(left, F.col("doc_id") == F.col("cut_id")).withColumnRenamed("cut_text", "text")
+    left = cut.where((F.octet_length("kept") > 0) | (F.col("n_bytes") == 0)).dropDuplicates(["doc_id", "n_bytes"])
+    size = F.coalesce(F.octet_length(docs["text"]), F.lit(0))
+    text = left["kept"].cast("string")
+    new = {"text": text}
     if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return joined.select(docs.columns).union(docs.where("doc_id IS NULL"))
+        new["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
+    joined = docs.join(left, (docs["doc_id"] == left["doc_id"]) & (size == left["n_bytes"]))
+    return joined.select(*[new.get(c, docs[c]).alias(c) for c in docs.columns]).union(docs.where("doc_id IS NULL"))

@@ -1,8 +1,10 @@
 """Count the tokens of whole texts as a SentencePiece BPE model would.
 
 Byte-pair merges never cross the start of a run of spaces, so a text is a bag
-of short pre-tokens. The distinct pre-tokens of a slice are held as one ragged
-numpy array of symbols. In each round every pre-token applies its lowest-rank
+of short pre-tokens. Long ones, such as encoded data, are also cut between
+characters that no piece of the model holds side by side, since no merge ever
+joins these. The distinct pre-tokens of a slice are held as one ragged numpy array
+of symbols. In each round every pre-token applies its lowest-rank
 pair, all pre-tokens at once, until no pair is left; the symbols that survive
 are the tokens.
 """
@@ -61,6 +63,9 @@ class MergeTable:
         for part in (self.keys // self.size, self.keys % self.size):
             np.minimum.at(earliest, part, self.ranks)
         self.repeatable = earliest[self.results] > self.ranks
+        # Characters that stand side by side in some piece; merges never join others.
+        beside = {symbols[p[k]] * self.size + symbols[p[k + 1]] for p in pieces for k in range(len(p) - 1)}
+        self.beside = np.array(sorted(beside), np.int64)
         # The symbol of each character; unknown ones never merge and count as their bytes.
         self.symbol_of = np.full(0x110000, -1, np.int32)
         self.cost = np.ones(self.size + 5, np.int64)
@@ -80,6 +85,12 @@ class MergeTable:
         found = (self.keys[at] == wanted) & (left < self.size) & (right < self.size)
         return at, np.where(found, self.ranks[at], _NO_RANK)
 
+    def joinable(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether some piece holds two characters side by side."""
+        wanted = left * self.size + right
+        at = np.minimum(np.searchsorted(self.beside, wanted), len(self.beside) - 1)
+        return (self.beside[at] == wanted) & (left < self.size) & (right < self.size)
+
     def count(self, symbols: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
         """Tokens of ``n`` sequences; ``owner`` (ascending) names the sequence of each symbol."""
         counts = np.zeros(n, np.int64)
@@ -186,7 +197,10 @@ class TextTokenCounter:
         owner = np.repeat(np.arange(len(starts)), sizes)[(held & 0xC0) != 0x80]
         points = np.frombuffer(held.tobytes().decode("utf-8", "replace").encode("utf-32-le", "replace"), np.uint32)
         symbols = self.table.symbol_of[np.where(points == 32, _SPACE, points)].astype(np.int64)
-        return self.table.count(symbols, owner, len(starts))
+        apart = np.append(True, (owner[1:] != owner[:-1]) | ~self.table.joinable(symbols[:-1], symbols[1:]))[: len(owner)]
+        part = np.cumsum(apart) - 1
+        counts = self.table.count(symbols, part, int(apart.sum()))
+        return np.bincount(owner[apart], counts, minlength=len(starts)).astype(np.int64)
 
 
 def count_tokens(docs: DataFrame, model_path: str, limit: int = CONTEXT_TOKENS) -> DataFrame:

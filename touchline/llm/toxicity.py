@@ -20,9 +20,8 @@ from touchline.llm.text_bytes import as_bytes, map_texts, mix, prefix_hash, span
 FEATURE_BITS = 20
 # Beside whole words, their beginnings of these lengths in bytes are features: inflected and compound words share them.
 PREFIX_BYTES = (5, 6, 7, 8, 9)
-# Bounds of the labelled sample that the model is fitted on: texts of each grade, different features of each text.
+# Bound of the labelled sample that the model is fitted on: whole texts of each grade.
 SAMPLE_TEXTS = 1500
-SAMPLE_FEATURES = 8192
 # Features of fewer sampled texts teach nothing.
 MIN_TEXTS = 5
 
@@ -139,7 +138,7 @@ def fit_severity(docs: DataFrame, grades: DataFrame, texts: int = SAMPLE_TEXTS)
         return work
 
     found = map_texts(sample, ["grade", "text"], build, "grade int, buckets array<int>, parts array<float>")
-    held = found.select("grade", *[F.slice(c, 1, SAMPLE_FEATURES).alias(c) for c in ("buckets", "parts")]).toArrow()
+    held = found.toArrow()
     buckets, parts = held["buckets"].combine_chunks(), held["parts"].combine_chunks()
     sizes = np.diff(buckets.offsets.to_numpy())
     return fit(np.repeat(np.arange(len(sizes)), sizes), buckets.flatten().to_numpy(), parts.flatten().to_numpy(), held["grade"].to_numpy())
