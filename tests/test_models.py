@@ -7,9 +7,13 @@ import os
 import pandas as pd
 import pytest
 from compare import duck
+from pyspark.sql import functions as F
 
+from touchline.operators import journeys, prediction
 from touchline.operators.attribution import CONVERSION_STATE, NULL_STATE, START_STATE
-from touchline.plans import models, standard_sql
+from touchline.operators.touches import select_touches
+from touchline.params import chain_params
+from touchline.plans import models, standard, standard_sql
 
 PATHS = [["A", "B"], ["C"], ["B", "C", "A"], ["C", "C"], ["A", "B", "B"]]
 
@@ -91,7 +95,7 @@ def test_propensity_beats_chance_on_held_out_month(spark, data_root):
     assert set(scores) == population
 
 
-def test_next_channel_is_the_most_frequent_move(spark, sample_dir):
+def test_next_channel_follows_the_longest_common_context(spark, sample_dir):
     from compare import assert_same
 
     from touchline.plans.models_sql import NEXT_CHANNEL_PREDICTION_SQL
@@ -99,6 +103,31 @@ def test_next_channel_is_the_most_frequent_move(spark, sample_dir):
     assert_same(models.next_channel_prediction(spark, sample_dir), duck(sample_dir), NEXT_CHANNEL_PREDICTION_SQL)
 
 
+def test_context_tree_beats_the_last_channel_on_held_out_visitors(spark, data_root):
+    hits = standard.read_current(spark, os.path.join(data_root, "sf0.1"))
+    p = chain_params()
+    numbered = journeys.number_journeys(select_touches(hits, p, "lookback"), p.start_ms, p.finish_ms, cohort_only=False)
+    contexts = prediction.channel_contexts(numbered).withColumn("held_out", F.crc32(F.col("ClientID").cast("binary")) % 5 == 0).persist()
+    known, held = contexts.where("NOT held_out"), contexts.where("held_out AND next IS NOT NULL")
+
+    def right(tree):
+        found = prediction.predict_next(held, tree)
+        return found.agg(F.count_if(F.col("next") == F.col("next_channel"))).first()[0]
+
+    last_channel = prediction.context_tree(known.where("size(context) < 2"), min_seen=1)
+    assert right(prediction.context_tree(known)) > 1.05 * right(last_channel)
+    contexts.unpersist()
+
+
+def test_contexts_cross_the_borders_between_stretches(spark, monkeypatch):
+    monkeypatch.setattr(prediction, "_STRETCH", 4)
+    letters = "ABCDEFGHIJKLM"
+    rows = [(c, k, x) for c in "uv" for k, x in enumerate(letters, start=1)]
+    got = prediction.channel_contexts(spark.createDataFrame(rows, "ClientID string, step long, channel string"), longest=3).collect()
+    want = {(c, k, letters[k - n : k], letters[k] if k < len(letters) else None) for c, k, _ in rows for n in range(min(3, k) + 1)}
+    assert {(r.ClientID, r.step, "".join(r.context), r.next) for r in got} == want and len(got) == len(want)
+
+
 def test_clusters_cover_the_cohort_once(spark, sample_dir):
     rows = models.client_channel_clusters(spark, sample_dir, k=3).collect()
     cohort = {r[0] for r in duck(sample_dir).execute(standard_sql.CONVERTING_CLIENTS_SQL).fetchall()}

@@ -8,13 +8,14 @@ NEXT_CHANNEL_PREDICTION_SQL = f"""
 WITH t AS ({TOUCHES_SQL}),
 pos AS (SELECT *, row_number() OVER (PARTITION BY ClientID ORDER BY HitTimeStamp, is_conversion, channel) AS p
         FROM t WHERE ClientID IS NOT NULL),
-pairs AS (SELECT ClientID, p, channel, lead(channel) OVER (PARTITION BY ClientID ORDER BY p) AS nxt FROM pos),
-moves AS (SELECT channel, nxt, count(*) AS n FROM pairs WHERE nxt IS NOT NULL GROUP BY ALL),
-best AS (SELECT channel, arg_max(nxt, {{'n': n, 'x': nxt}}) AS next_channel, max(n) / sum(n) AS probability
-         FROM moves GROUP BY channel),
-last AS (SELECT ClientID, arg_max(channel, p) AS last_channel FROM pos GROUP BY ClientID)
-SELECT ClientID, last_channel, next_channel, COALESCE(probability, 0.0) AS probability
-FROM last LEFT JOIN best ON last.last_channel = best.channel"""
+seen AS (SELECT ClientID, p, lag(channel) OVER j AS c2, channel AS c1, lead(channel) OVER j AS nxt
+         FROM pos WINDOW j AS (PARTITION BY ClientID ORDER BY p)),
+contexts AS (SELECT ClientID, nxt, unnest([[], [c1], CASE WHEN c2 IS NOT NULL THEN [c2, c1] END]) AS context FROM seen),
+moves AS (SELECT context, nxt, count(*) AS n FROM contexts WHERE nxt IS NOT NULL AND context IS NOT NULL GROUP BY ALL),
+tree AS (SELECT context, arg_max(nxt, {{'n': n, 'x': nxt}}) AS next_channel, max(n) / sum(n) AS probability
+         FROM moves GROUP BY context HAVING sum(n) >= 50 OR len(context) = 0)
+SELECT ClientID, context, next_channel, probability FROM contexts JOIN tree USING (context) WHERE nxt IS NULL
+QUALIFY row_number() OVER (PARTITION BY ClientID ORDER BY len(context) DESC) = 1"""
 
 SHAPLEY_CHANNEL_ATTRIBUTION_SQL = f"""WITH {path_ctes()},
 sets AS (SELECT list_distinct(steps) AS s FROM paths WHERE converted),
