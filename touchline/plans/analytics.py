@@ -118,7 +118,8 @@ def _all_projects_paths(spark: SparkSession, data_dir: str) -> DataFrame:
         touches.channel_col(strict=True).alias("channel"),
     )
     keys = ("ProjectID", "ClientID")
-    numbered = journeys.number_journeys(t, p.start_ms, p.finish_ms, keys=keys)
+    cohort = t.where(F.col("is_conversion") & (F.col("HitTimeStamp") >= F.lit(p.start_ms))).select(*keys).distinct()
+    numbered = journeys.number_journeys(t, p.start_ms, p.finish_ms, keys=keys, clients=cohort)
     return paths.converting_paths(journeys.trim_to_open_journey(numbered), keys=keys)
 
 

@@ -119,7 +119,8 @@ def batch_paths(hits_by_origin: DataFrame, runs: DataFrame) -> DataFrame:
     selections = runs.groupBy("selection").agg(*first, F.min("start_ms").alias("start_ms"), F.max("finish_ms").alias("finish_ms"))
     t = batch_touches(hits_by_origin, selections)
     keys = ("selection", "ClientID")
-    numbered = journeys.number_journeys(t, F.col("start_ms"), F.col("finish_ms"), keys=keys)
+    cohort = t.where(F.col("is_conversion") & (F.col("HitTimeStamp") >= F.col("start_ms"))).select(*keys).distinct()
+    numbered = journeys.number_journeys(t, F.col("start_ms"), F.col("finish_ms"), keys=keys, clients=cohort)
     closed = paths.converting_paths(journeys.trim_to_open_journey(numbered), keys=keys).where("converted")
     closed = closed.withColumn("_at", F.element_at("times", -1))
     windows = runs.select("run_name", F.col("selection").alias("_selection"), "start_ms", "finish_ms")

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.channels import channel_col
 from touchline.functions.time import utc_day
-from touchline.operators import journeys, paths
+from touchline.operators import journeys
 from touchline.operators.quality import OVERLAP_KEYS, quarantine_reasons
 from touchline.params import DEFAULT_LOOKBACK, TRANSIT_GOAL, day_start_ms
 from touchline.session import state_dir
@@ -70,17 +70,31 @@ def daily_credit(history: DataFrame, lookback: str = DEFAULT_LOOKBACK) -> DataFr
     touches = conversions.unionByName(transit.withColumn("is_conversion", F.lit(False)))
     keys = ("ProjectID", "target", "ClientID")
     numbered = journeys.number_journeys(touches, day_start_ms(lookback), FAR_FUTURE_MS, keys=keys, spread=True)
-    closed = paths.converting_paths(numbered, keys=keys).where("converted")
-    steps = closed.select(
-        "ProjectID", F.col("target").alias("goal"), utc_day(F.element_at("times", -1)).alias("day"), "steps", F.explode(F.array_distinct("steps")).alias("channel")
+    # One row per path and channel: a path's steps are never copied for each of its channels.
+    parts = numbered.groupBy(*keys, "path_no", "channel").agg(
+        F.count(F.lit(1)).alias("own"),
+        F.min("step").alias("first"),
+        F.max("step").alias("last"),
+        F.max("is_conversion").alias("converts"),
+        F.max("HitTimeStamp").alias("at"),
     )
-    own = F.size(F.filter("steps", lambda c: c == F.col("channel")))
-    before_last = own - (F.element_at("steps", -1) == F.col("channel")).cast("int")
-    return steps.groupBy("ProjectID", "goal", "day", "channel").agg(
-        F.count_if(F.col("steps")[0] == F.col("channel")).alias("first_touch"),
-        F.count_if(F.element_at("steps", -1) == F.col("channel")).alias("last_touch"),
-        F.sum(own / F.size("steps")).alias("linear"),
-        F.count_if(before_last > 0).alias("assisted"),
+    path = Window.partitionBy(*keys, "path_no")
+    shares = parts.select(
+        "ProjectID",
+        F.col("target").alias("goal"),
+        "channel",
+        "own",
+        F.sum("own").over(path).alias("size"),
+        (F.col("first") == F.min("first").over(path)).alias("opens"),
+        (F.col("last") == F.max("last").over(path)).alias("closes"),
+        F.max("converts").over(path).alias("converted"),
+        F.max("at").over(path).alias("closed_at"),
+    ).where("converted")
+    return shares.groupBy("ProjectID", "goal", utc_day(F.col("closed_at")).alias("day"), "channel").agg(
+        F.count_if("opens").alias("first_touch"),
+        F.count_if("closes").alias("last_touch"),
+        F.sum(F.col("own") / F.col("size")).alias("linear"),
+        F.count_if(F.col("own") > F.col("closes").cast("int")).alias("assisted"),
     )
 
 

@@ -34,7 +34,11 @@ def outcome_touches(hits: DataFrame, params: PathParams, *, clipped: bool = Fals
 
 def outcome_paths(hits: DataFrame, params: PathParams, *, clipped: bool = False, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     numbered = journeys.number_journeys(
-        outcome_touches(hits, params, clipped=clipped), params.start_ms, params.finish_ms, bucket_ms=bucket_ms
+        outcome_touches(hits, params, clipped=clipped),
+        params.start_ms,
+        params.finish_ms,
+        clients=touches.converting_clients(hits, params.with_(product=None)),
+        bucket_ms=bucket_ms,
     )
     return paths.converting_paths(numbered)
 
