@@ -319,10 +319,14 @@ def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     """
     cut = remove_repeats(docs.where("doc_id IS NOT NULL"), whole_characters=True)
     left = cut.where((F.octet_length("kept") > 0) | (F.col("n_bytes") == 0)).dropDuplicates(["doc_id", "n_bytes"])
-    size = F.coalesce(F.octet_length(docs["text"]), F.lit(0))
-    text = left["kept"].cast("string")
-    new = {"text": text}
+    left = left.select(F.col("doc_id").alias("cut_id"), F.col("n_bytes").alias("cut_size"), F.col("kept").cast("string").alias("text"))
+    # The old texts stay out of the join, and numbered names keep the other columns apart from the new ones.
+    others = {c: f"column_{k}" for k, c in enumerate(docs.columns) if c != "text"}
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("size")
+    joined = docs.select(*[F.col(c).alias(name) for c, name in others.items()], size).join(
+        left, (F.col(others["doc_id"]) == F.col("cut_id")) & (F.col("size") == F.col("cut_size"))
+    )
+    new = {c: F.col(others.get(c, "text")) for c in docs.columns}
     if "n_chars" in docs.columns:
-        new["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
-    joined = docs.join(left, (docs["doc_id"] == left["doc_id"]) & (size == left["n_bytes"]))
-    return joined.select(*[new.get(c, docs[c]).alias(c) for c in docs.columns]).union(docs.where("doc_id IS NULL"))
+        new["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return joined.select(*[column.alias(c) for c, column in new.items()]).union(docs.where("doc_id IS NULL"))
