@@ -1,7 +1,9 @@
 """Removed passages against a brute-force search, and suffix arrays against plain sorting."""
 
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from touchline.llm import repeats
@@ -85,3 +87,19 @@ def test_texts_with_one_id_and_clashing_columns_survive(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, cut_id int, n_bytes int")
     got = repeats.without_repeats(spark, docs, "")
     assert sorted(map(tuple, got.collect()), key=str) == sorted([*rows[:2], (2, "", 2, 0)], key=str)
+
+
+def test_a_long_run_of_one_character_takes_bounded_memory():
+    def block(key, text):
+        return pa.table({"doc_id": pa.array([key], pa.int64()), "text": [text], "block": pa.array([key], pa.int64())})
+
+    blocks = [block(0, "-" * 1_000_000), block(1, "start" + "-" * 400_000 + "end")]
+    tracemalloc.start()
+    anchors = repeats._repeated_anchors(pa.concat_tables(repeats._block_anchors(b, 1) for b in blocks))
+    held = [anchors.filter(pa.compute.equal(anchors["block"], k)) for k in range(2)]
+    spans = repeats._covered(pa.concat_tables(repeats._block_strings(b, a, 1) for b, a in zip(blocks, held)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    second = spans.filter(pa.compute.equal(spans["block"], 1))
+    assert repeats._cut(blocks[1], second, False)["kept"].to_pylist() == [b"startend"]
+    assert peak < 400 << 20

@@ -31,6 +31,8 @@ ANCHOR_BYTES = 16
 BLOCK_BYTES = 4 << 20
 # Strings of an anchor that more documents hold are routed window by window, so that no task gets them all.
 CROWDED = 20_000
+# Windows looked at together, which bounds the arrays about them.
+PIECE = 1 << 18
 
 _SPAN = MIN_BYTES - ANCHOR_BYTES + 1
 _PLACE_BITS = np.uint64(30)
@@ -44,18 +46,24 @@ def _gather(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def _runs(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and sizes of the maximal runs of true values."""
-    edges = np.flatnonzero(np.diff(np.concatenate([[0], marks.astype(np.int8), [0]])))
+    edge = np.zeros(1, bool)
+    edges = np.flatnonzero(np.concatenate([edge, marks]) != np.concatenate([marks, edge]))
     return edges[::2], edges[1::2] - edges[::2]
 
 
+def _marked(size: int, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Which of ``size`` places lie in a span."""
+    cover = np.zeros(size + 1, np.int32)
+    np.add.at(cover, starts, 1)
+    np.add.at(cover, starts + sizes, -1)
+    return np.cumsum(cover[:-1], dtype=np.int32) > 0
+
+
 def anchored_windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Anchor hash, first start and last start of all runs of neighbouring windows with one anchor."""
     found = []
-    cuts = np.searchsorted(offsets, np.arange(0, len(data), 1 << 20), side="left")
-    for low, high in zip(cuts, [*cuts[1:], len(offsets) - 1]):
-        begin, end = int(offsets[low]), int(offsets[high])
-        if end - begin < MIN_BYTES:
-            continue
+    for begin in range(0, len(data) - MIN_BYTES + 1, PIECE):
+        end = min(begin + PIECE + MIN_BYTES - 1, len(data))
         prefix = prefix_hash(data[begin:end])
         places = np.arange(len(prefix) - ANCHOR_BYTES)
         grams = span_hash(prefix, places, places + ANCHOR_BYTES)
@@ -69,7 +77,7 @@ def anchored_windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
         anchor = (least & np.uint64((1 << int(_PLACE_BITS)) - 1)).astype(np.int64)
         # Windows must end in the document they start in.
         whole = np.ones(len(anchor) + MIN_BYTES, bool)
-        inner = np.unique(offsets[low + 1 : high] - begin)
+        inner = np.unique(offsets[np.searchsorted(offsets, begin, side="right") : np.searchsorted(offsets, end)] - begin)
         whole[_gather(np.maximum(inner - MIN_BYTES + 1, 0), np.minimum(inner, MIN_BYTES - 1))] = False
         starts = np.flatnonzero(whole[: len(anchor)])
         if len(starts):
@@ -131,8 +139,9 @@ STRINGS = "bucket long, block long, keys binary, docs binary, places binary, siz
 def _block_strings(docs: pa.Table, anchors: pa.Table, buckets: int) -> pa.Table:
     """Strings of repeated anchors in a block, by bucket, where the smallest document holds them.
 
-    Places where a later document of the block repeats such a string need no
-    further look; they make a row without keys.
+    A negative size marks another place of the string before it, whose bytes
+    aren't repeated. Places where a later document of the block repeats such a
+    string need no further look; they make a row without keys.
     """
     table, data, offsets = _ordered(docs)
     known = np.sort(_unpack(anchors["keys"], np.uint64)[0])
@@ -151,20 +160,18 @@ def _block_strings(docs: pa.Table, anchors: pa.Table, buckets: int) -> pa.Table:
 
     _, example, which = np.unique(mix(keys + span_hash(prefix, first, first + sizes)), return_index=True, return_inverse=True)
     later = docs_of > docs_of[example][which] if len(which) else np.zeros(0, bool)
-    cover = np.zeros(len(data) + 1, np.int64)
-    np.add.at(cover, first[later], 1)
-    np.add.at(cover, (first + sizes)[later], -1)
-    places, spans = _runs(np.cumsum(cover[:-1]) > 0)
+    places, spans = _runs(_marked(len(data), first[later], sizes[later]))
 
-    # A string that its first document repeats is sent each time: every place needs an answer.
+    # Every place needs an answer, also where the first document repeats a string; the bytes are sent once.
     sent = np.flatnonzero(~later)
-    sent = sent[np.argsort(keys[sent], kind="stable")]
-    values, packed = _pack(_buckets(keys[sent], buckets), keys[sent], docs_of[sent], first[sent], sizes[sent])
-    text = data[_gather(first[sent], sizes[sent])]
-    ends = np.cumsum([np.frombuffer(s, np.int64).sum() for s in packed[3]]).astype(int).tolist()
+    sent = sent[np.lexsort((which[sent], keys[sent]))]
+    again = np.concatenate([np.zeros(1, bool), which[sent[1:]] == which[sent[:-1]]])[: len(sent)]
+    values, packed = _pack(_buckets(keys[sent], buckets), keys[sent], docs_of[sent], first[sent], np.where(again, -1, 1) * sizes[sent])
+    sent = sent[~again]
+    cuts = [*np.searchsorted(_buckets(keys[sent], buckets), values).tolist(), len(sent)]
     # Texts in random order hardly shrink in the shuffle's own compression.
     pack = zstandard.ZstdCompressor(level=1).compress
-    packed.append([pack(text[a:b].tobytes()) for a, b in zip([0, *ends], ends)])
+    packed.append([pack(data[_gather(first[part], sizes[part])].tobytes()) for part in (sent[a:b] for a, b in zip(cuts, cuts[1:]))])
     block = docs["block"][0].as_py()
     values = np.append(values.astype(np.int64), block % buckets)
     rest = [b"", b"", places.tobytes(), spans.tobytes(), b""]
@@ -194,6 +201,36 @@ def first_holders(strings: list[bytes], docs: list[int]) -> list[np.ndarray]:
     return np.split(result[windows], np.cumsum(sizes - MIN_BYTES)[:-1])
 
 
+def _held_before(data: bytes, prefix: np.ndarray, keys: np.ndarray, starts: np.ndarray, sizes: np.ndarray, docs: np.ndarray) -> list[tuple[int, int, int]]:
+    """Stretches (string, place in it, size) that a string of the same key and a smaller document holds too.
+
+    The strings are all different and in order of their keys. Only stretches of
+    windows that occur twice under a key need to be looked at.
+    """
+    counts = sizes - MIN_BYTES + 1
+    window, string = _gather(starts, counts), np.repeat(np.arange(len(keys)), counts)
+    _, same, amount = np.unique(mix(keys[string] + span_hash(prefix, window, window + MIN_BYTES)), return_inverse=True, return_counts=True)
+    shared = amount[same] > 1
+    edge = np.concatenate([[True], string[1:] != string[:-1]])
+    begins = np.flatnonzero(shared & (edge | ~np.concatenate([[False], shared[:-1]])))
+    closes = np.flatnonzero(shared & (np.concatenate([edge[1:], [True]]) | ~np.concatenate([shared[1:], [False]])))
+    parent, begin, size = string[begins], window[begins], closes - begins + MIN_BYTES
+    groups = np.flatnonzero(np.concatenate([[True], keys[parent[1:]] != keys[parent[:-1]]])) if len(parent) else parent
+    found = []
+    for low, high in zip(groups.tolist(), [*groups[1:].tolist(), len(parent)]):
+        stretches: dict[bytes, list[int]] = {}
+        for k in range(low, high):
+            stretches.setdefault(data[begin[k] : begin[k] + size[k]], []).append(k)
+        first = [int(docs[parent[ks]].min()) for ks in stretches.values()]
+        holders = first_holders(list(stretches), first) if len(stretches) > 1 else [np.full(size[low] - MIN_BYTES + 1, first[0])]
+        for ks, holder in zip(stretches.values(), holders):
+            for k in ks:
+                begins_at, lengths = _runs(holder < docs[parent[k]])
+                shift = begin[k] - starts[parent[k]]
+                found += [(parent[k], shift + a, n + MIN_BYTES - 1) for a, n in zip(begins_at.tolist(), lengths.tolist())]
+    return found
+
+
 def _covered(strings: pa.Table) -> pa.Table:
     """Places in each block that an earlier document repeats, from all strings of a bucket."""
     keys, rows = _unpack(strings["keys"], np.uint64)
@@ -205,9 +242,10 @@ def _covered(strings: pa.Table) -> pa.Table:
     out = [(place_rows[done], places[done], sizes[done])]
     places, sizes = places[~done], sizes[~done]
     unpack = zstandard.ZstdDecompressor().decompress
-    data = np.frombuffer(b"".join(unpack(x.as_py()) for x, keep in zip(strings["bytes"], keyed) if keep), np.uint8)
-    starts = np.cumsum(sizes) - sizes
-    prefix = prefix_hash(data)
+    data = b"".join(unpack(x.as_py()) for x, keep in zip(strings["bytes"], keyed) if keep)
+    sent, sizes = sizes > 0, np.abs(sizes)
+    starts = (np.cumsum(sizes[sent]) - sizes[sent])[np.cumsum(sent) - 1]
+    prefix = prefix_hash(np.frombuffer(data, np.uint8))
 
     # Equal strings: all but the first document's are repeated whole.
     _, example, which = np.unique(mix(keys + span_hash(prefix, starts, starts + sizes)), return_index=True, return_inverse=True)
@@ -216,33 +254,26 @@ def _covered(strings: pa.Table) -> pa.Table:
     later = docs > least[which]
     out.append((rows[later], places[later], sizes[later]))
 
-    # Of the others, only stretches of windows that occur twice under their anchor can be repeated.
-    own = np.flatnonzero(~later)
-    own = own[np.argsort(keys[own], kind="stable")]
-    _, group, members = np.unique(keys[own], return_inverse=True, return_counts=True)
+    # Different strings of one anchor can share a part. Anchors are taken together up to a number of windows.
+    own = np.argsort(keys[example], kind="stable")
+    _, group, members = np.unique(keys[example[own]], return_inverse=True, return_counts=True)
     own = own[members[group] > 1]
-    counts = sizes[own] - MIN_BYTES + 1
-    window, string = _gather(starts[own], counts), np.repeat(np.arange(len(own)), counts)
-    _, same, amount = np.unique(mix(keys[own][string] + span_hash(prefix, window, window + MIN_BYTES)), return_inverse=True, return_counts=True)
-    shared = amount[same] > 1 if len(same) else np.zeros(0, bool)
-    edge = np.concatenate([[True], string[1:] != string[:-1]]) if len(string) else shared
-    begins = np.flatnonzero(shared & (edge | ~np.concatenate([[False], shared[:-1]])))
-    closes = np.flatnonzero(shared & (np.concatenate([edge[1:], [True]]) | ~np.concatenate([shared[1:], [False]]))) if len(string) else begins
-    parent, begin, size = own[string[begins]], window[begins], closes - begins + MIN_BYTES
-    groups = np.flatnonzero(np.concatenate([[True], keys[parent[1:]] != keys[parent[:-1]]])) if len(parent) else parent
-    held, found = data.tobytes(), []
-    for low, high in zip(groups.tolist(), [*groups[1:].tolist(), len(parent)]):
-        stretches: dict[bytes, list[int]] = {}
-        for k in range(low, high):
-            stretches.setdefault(held[begin[k] : begin[k] + size[k]], []).append(k)
-        first = [int(docs[parent[ks]].min()) for ks in stretches.values()]
-        holders = first_holders(list(stretches), first) if len(stretches) > 1 else [np.full(size[low] - MIN_BYTES + 1, first[0])]
-        for ks, holder in zip(stretches.values(), holders):
-            for k in ks:
-                begins_at, lengths = _runs(holder < docs[parent[k]])
-                shift = places[parent[k]] + begin[k] - starts[parent[k]]
-                found += [(rows[parent[k]], shift + a, n + MIN_BYTES - 1) for a, n in zip(begins_at.tolist(), lengths.tolist())]
-    out.append(tuple(np.array(found, np.int64).reshape(-1, 3).T))
+    picked = example[own]
+    before = np.cumsum(sizes[picked]) - sizes[picked]
+    new = np.flatnonzero(np.concatenate([[True], keys[picked[1:]] != keys[picked[:-1]]])) if len(own) else own
+    cuts = new[np.concatenate([[True], np.diff(before[new] // PIECE) > 0])] if len(own) else own
+    found = []
+    for low, high in zip(cuts.tolist(), [*cuts[1:].tolist(), len(own)]):
+        part = picked[low:high]
+        held = _held_before(data, prefix, keys[part], starts[part], sizes[part], least[own[low:high]])
+        found += [(own[low + k], at, size) for k, at, size in held]
+    string, at, size = np.array(found, np.int64).reshape(-1, 3).T
+    # What holds for a string holds wherever its first document has it.
+    first = np.flatnonzero(~later)
+    first = first[np.argsort(which[first], kind="stable")]
+    begin, end = (np.searchsorted(which[first], string, side=side) for side in ("left", "right"))
+    entry = first[_gather(begin, end - begin)]
+    out.append((rows[entry], places[entry] + np.repeat(at, end - begin), np.repeat(size, end - begin)))
 
     rows, places, sizes = map(np.concatenate, zip(*out))
     in_order = np.argsort(rows, kind="stable")
@@ -253,19 +284,21 @@ def _covered(strings: pa.Table) -> pa.Table:
 
 def _per_text(marks: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """How many bytes of each text are marked."""
-    return np.diff(np.concatenate([[0], np.cumsum(marks)])[offsets])
+    return np.diff(np.searchsorted(np.flatnonzero(marks), offsets))
 
 
 def _cut(docs: pa.Table, spans: pa.Table, whole_characters: bool) -> pa.Table:
     table, data, offsets = _ordered(docs)
     places, sizes = _unpack(spans["places"], np.int64)[0], _unpack(spans["sizes"], np.int64)[0]
-    cover = np.zeros(len(data) + 1, np.int64)
-    np.add.at(cover, places, 1)
-    np.add.at(cover, places + sizes, -1)
-    removed = np.cumsum(cover[:-1]) > 0
-    if whole_characters and len(data):
-        leads = np.flatnonzero((data & 0xC0) != 0x80)
-        removed = np.repeat(np.logical_and.reduceat(removed, leads), np.diff(np.append(leads, len(data))))
+    removed = _marked(len(data), places, sizes)
+    if whole_characters:
+        # Spans shrink to the characters that lie in them whole.
+        inside = np.append((data & 0xC0) == 0x80, False)
+        starts, sizes = _runs(removed)
+        ends = starts + sizes
+        for _ in range(3):
+            starts, ends = starts + inside[starts], ends - inside[ends]
+        removed = _marked(len(data), starts, np.maximum(ends - starts, 0))
     before = np.concatenate([[False], removed[:-1]]) if len(data) else removed
     before[offsets[:-1][offsets[:-1] < len(data)]] = False
     left = data[~removed].tobytes()
