@@ -56,3 +56,12 @@ def test_round_trip_with_revisits(spark, tmp_path):
 def test_no_archives(spark, tmp_path):
     none = spark.createDataFrame([], "content binary")
     assert convert_archives(none, str(tmp_path / "warc"), "X-Key").count() == 0
+
+
+def test_repeated_captures_without_declared_length_or_number(spark, tmp_path):
+    payload = b"a page sent in chunks " * 100
+    bare = [(f"http://{k}.example", b"HTTP/1.1 200 OK\r\nX-Key: %s\r\n\r\n" % k.encode() + payload) for k in ("1", "2", "2", "none")]
+    archives = spark.createDataFrame([(archive(1, bare),)], "content binary")
+    got = [(r.capture_key, r.n_bytes, r.record_type, r.refers_to) for r in convert_archives(archives, str(tmp_path / "warc"), "X-Key").collect()]
+    size = len(payload)
+    assert sorted(got, key=str) == [(1, size, "revisit", 2), (2, size, "response", None), (2, size, "response", None), (None, size, "revisit", 2)]

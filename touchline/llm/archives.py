@@ -29,6 +29,8 @@ RECORDS_PER_FILE = 2000
 
 RESPONSE, REVISIT = "response", "revisit"
 _END = b"\r\n\r\n"
+# WARC has no field for the size of a payload that a revisit leaves out; readers skip names they don't know.
+_PAYLOAD_LENGTH = "Payload-Length"
 _PROFILE = b"http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -81,6 +83,12 @@ def http_field(head: bytes, name: str) -> str | None:
     return found[1].decode("utf-8", "replace") if found else None
 
 
+def capture_number(head: bytes, name: str) -> int | None:
+    """The number in an HTTP field, if it holds one."""
+    number = http_field(head, name) or ""
+    return int(number) if re.fullmatch(r"-?\d{1,18}", number) else None
+
+
 def warc_date(arc_date: str) -> str:
     """``20240131235959`` as ``2024-01-31T23:59:59Z``; missing digits are the earliest moment."""
     digits = arc_date + "00000101000000"[len(arc_date) :]
@@ -109,8 +117,7 @@ def captures(archives: DataFrame, key_field: str) -> DataFrame:
                 rows = []
                 for record in read_arc(content.as_py() or b""):
                     head, payload = split_http(record.body)
-                    number = http_field(head, key_field) or ""
-                    key = int(number) if re.fullmatch(r"-?\d{1,18}", number) else None
+                    key = capture_number(head, key_field)
                     digest, date = hashlib.sha1(payload).hexdigest(), warc_date(record.fields["Archive-date"])
                     url = record.fields["URL"]
                     rows.append((key, record_id(url, date, key, digest), url, record.fields["IP-address"], date, head, payload, digest, len(payload)))
@@ -158,7 +165,7 @@ def warc_record(row: dict) -> bytes:
         (b"Content-Length", b"%d" % len(block)),
     ]
     if revisit:
-        fields[2:2] = [(b"WARC-Refers-To", b"<%s>" % row["refers_to"].encode()), (b"WARC-Profile", _PROFILE)]
+        fields[2:2] = [(b"WARC-Refers-To", b"<%s>" % row["refers_to"].encode()), (b"WARC-Profile", _PROFILE), (_PAYLOAD_LENGTH.encode(), b"%d" % row["n_bytes"])]
     return b"WARC/1.1\r\n" + b"".join(b"%s: %s\r\n" % field for field in fields) + b"\r\n" + block
 
 
@@ -179,8 +186,7 @@ def write_warc(records: DataFrame, path: str, per_file: int = RECORDS_PER_FILE)
 def read_warc(spark: SparkSession, path: str, key_field: str) -> DataFrame:
     """The records of all WARC files below ``path``, found by their declared lengths.
 
-    ``n_bytes`` is the length of the full payload; for a revisit it is the
-    ``Content-Length`` that the server declared.
+    ``n_bytes`` is the length of the full payload, also for a revisit.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,15 +211,14 @@ def _warc_rows(content: bytes, key_field: str) -> Iterator[dict]:
         if not lines[0].startswith("WARC/") or content[end : end + 4] != _END:
             raise ValueError(f"no WARC record at byte {at}")
         head, payload = split_http(content[cut + 4 : end])
-        key = http_field(head, key_field)
         revisit = fields["WARC-Type"] == REVISIT
         yield {
-            "capture_key": int(key) if key else None,
+            "capture_key": capture_number(head, key_field),
             "record_id": fields["WARC-Record-ID"][1:-1],
             "record_type": fields["WARC-Type"],
             "refers_to": fields["WARC-Refers-To"][1:-1] if revisit else None,
             "digest": base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex(),
-            "n_bytes": int(http_field(head, "Content-Length") or 0) if revisit else len(payload),
+            "n_bytes": int(fields[_PAYLOAD_LENGTH]) if revisit else len(payload),
         }
         at = end + 4
 
@@ -223,12 +228,12 @@ def convert_archives(archives: DataFrame, path: str, key_field: str) -> DataFram
 
     Returns ``capture_key``, ``n_bytes``, ``digest`` (SHA-1 of the payload),
     ``record_type`` and ``refers_to``, the key of the capture that a revisit
-    stands for.
+    stands for. A capture that is there twice comes back twice.
     """
     write_warc(with_revisits(captures(archives, key_field)), path)
     found = read_warc(archives.sparkSession, path, key_field)
     revisited = found.where(F.col("refers_to").isNotNull())
-    targets = found.where(F.col("refers_to").isNull()).select(F.col("record_id").alias("target"), F.col("capture_key").alias("target_key"))
+    targets = found.where(F.col("refers_to").isNull()).select(F.col("record_id").alias("target"), F.col("capture_key").alias("target_key")).dropDuplicates(["target"])
     named = revisited.join(targets, F.col("refers_to") == F.col("target"), "left")
     columns = ["capture_key", "n_bytes", "digest", "record_type"]
     plain = found.where(F.col("refers_to").isNull()).select(*columns, F.lit(None).cast("long").alias("refers_to"))
