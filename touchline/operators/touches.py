@@ -96,11 +96,14 @@ def run_bounds(params: PathParams, mode: str) -> tuple[int | None, int | None]:
     raise ValueError(f"unknown touch range: {mode}")
 
 
-def select_touches(hits: DataFrame, params: PathParams, mode: str = "lookback", *, keep_null_clients: bool = False) -> DataFrame:
+def select_touches(
+    hits: DataFrame, params: PathParams, mode: str = "lookback", *, keep_null_clients: bool = False, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """The touch table of a run: filtered, goal-normalised, labelled hits.
 
     Columns: ClientID, HitTimeStamp, goal (null shown as -1), is_conversion,
-    channel. Repeated hits stay separate touches.
+    channel, and those of the hits named in ``carry``. Repeated hits stay
+    separate touches.
     """
     lower, upper = run_bounds(params, mode)
     t = filter_project(hits, params.project_id)
@@ -111,7 +114,7 @@ def select_touches(hits: DataFrame, params: PathParams, mode: str = "lookback",
     if not keep_null_clients:
         t = t.where(F.col("ClientID").isNotNull())
     t = flag_conversions(fill_transit_goal(t))
-    return t.select("ClientID", "HitTimeStamp", "goal", "is_conversion", channel_col(strict=True).alias("channel"))
+    return t.select("ClientID", "HitTimeStamp", "goal", "is_conversion", channel_col(strict=True).alias("channel"), *carry)
 
 
 def converting_clients(hits: DataFrame, params: PathParams) -> DataFrame:

@@ -29,10 +29,14 @@ def split_exports(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     return both.where(F.size("reasons") == 0).drop("reasons"), both.where(F.size("reasons") > 0)
 
 
+def first_deliveries(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Each ``hit_id`` once, with the given columns as they were first delivered."""
+    return rows.groupBy("hit_id").agg(F.min_by(F.struct(*columns), "loaded_at").alias("_hit")).select("hit_id", "_hit.*")
+
+
 def merge_exports(usable: DataFrame) -> DataFrame:
     """Every usable hit once: current hits by id, then archived ones that no current hit equals."""
-    current = usable.where("origin = 'hits'").groupBy("hit_id").agg(F.min_by(F.struct(*HIT_COLUMNS), "loaded_at").alias("_hit"))
-    current = current.select("hit_id", "_hit.*", F.lit("hits").alias("origin"))
+    current = first_deliveries(usable.where("origin = 'hits'"), HIT_COLUMNS).withColumn("origin", F.lit("hits"))
     known = current.select(*[F.col(c).alias(f"_{c}") for c in OVERLAP_KEYS]).distinct()
     same = F.lit(True)
     for c in OVERLAP_KEYS:

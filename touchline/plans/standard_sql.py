@@ -51,9 +51,11 @@ def path_ctes(
     start: int = START_MS,
     finish: int = FINISH_MS,
     product: str | None = None,
+    converters_only: bool = True,
 ) -> str:
     """CTEs ending in ``paths(ClientID, path_no, steps, times, user_path,
     timeline, converted)`` for one run."""
+    member = "conv AND " if converters_only else ""
     upper_cond = f"AND HitTimeStamp < {upper}" if upper is not None else ""
     product_cond = f"AND ga_location = '{product}'" if product is not None else ""
     return f"""raw AS ({source}),
@@ -64,7 +66,7 @@ t AS (
     AND HitTimeStamp >= {lower} {upper_cond} {product_cond}
     AND (goal IS NULL OR goal IN ({_in(goals)}, -1)) AND ClientID IS NOT NULL
 ),
-cohort AS (SELECT DISTINCT ClientID FROM t WHERE conv AND ts >= {start} AND ts < {finish}),
+cohort AS (SELECT DISTINCT ClientID FROM t WHERE {member}ts >= {start} AND ts < {finish}),
 pos AS (
   SELECT *, row_number() OVER (PARTITION BY ClientID ORDER BY ts, conv, channel) AS p
   FROM t WHERE ClientID IN (SELECT ClientID FROM cohort)
