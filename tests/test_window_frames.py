@@ -1,5 +1,6 @@
 """Searches along a busy visitor's time buckets take time in proportion to them."""
 
+from touchline.operators.nearest import nearest_events
 from touchline.operators.stretches import around_new
 
 
@@ -12,3 +13,9 @@ def test_stretches_never_go_through_the_rest_of_a_journey_for_each_bucket(spark)
     touches = spark.createDataFrame([("a", 1, True, "x", True)], "ClientID string, HitTimeStamp long, is_conversion boolean, channel string, is_new boolean")
     plan = plan_of(around_new(touches))
     assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
+
+
+def test_nearest_events_never_go_through_all_later_events_for_each_bucket(spark):
+    moments = spark.createDataFrame([("a", 1)], "ClientID string, at long")
+    plan = plan_of(nearest_events(moments, moments, ["ClientID"]))
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan

@@ -34,15 +34,17 @@ def nearest_events(moments: DataFrame, events: DataFrame, keys: Sequence[str], b
     event_at = F.when(F.col("_event"), F.col("at"))
 
     buckets = instants.groupBy(*keys, "_bucket").agg(F.min(event_at).alias("_first"), F.max(event_at).alias("_last"), F.max("_asked").alias("_asked"))
-    by_bucket = Window.partitionBy(*keys).orderBy("_bucket")
+    # Later events are the preceding ones in the reverse order. A frame up to the last row
+    # would be gone through anew for each row, the square of a visitor's buckets.
+    by_bucket, reverse = (Window.partitionBy(*keys).orderBy(order) for order in (F.asc("_bucket"), F.desc("_bucket")))
     buckets = buckets.select(
         *keys,
         "_bucket",
         F.max("_last").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"),
-        F.min("_first").over(by_bucket.rowsBetween(1, Window.unboundedFollowing)).alias("_later"),
+        F.min("_first").over(reverse.rowsBetween(Window.unboundedPreceding, -1)).alias("_later"),
         F.col("_asked").alias("_wanted"),
     ).where("_wanted")
-    inside = Window.partitionBy(*keys, "_bucket").orderBy("at")
+    inside, backwards = (Window.partitionBy(*keys, "_bucket").orderBy(order) for order in (F.asc("at"), F.desc("at")))
     return (
         instants.join(buckets, [*keys, "_bucket"])
         .select(
@@ -50,7 +52,7 @@ def nearest_events(moments: DataFrame, events: DataFrame, keys: Sequence[str], b
             "at",
             "_asked",
             F.coalesce(F.max(event_at).over(inside.rowsBetween(Window.unboundedPreceding, 0)), F.col("_earlier")).alias("before"),
-            F.coalesce(F.min(event_at).over(inside.rowsBetween(0, Window.unboundedFollowing)), F.col("_later")).alias("after"),
+            F.coalesce(F.min(event_at).over(backwards.rowsBetween(Window.unboundedPreceding, 0)), F.col("_later")).alias("after"),
         )
         .where("_asked")
         .drop("_asked")
