@@ -3,6 +3,7 @@
 import itertools
 import math
 import os
+import tracemalloc
 
 import pandas as pd
 import pytest
@@ -70,6 +71,33 @@ def test_second_order_effects_match_iteration(spark):
     assert got["attributed"].sum() == pytest.approx(len(PATHS))
 
 
+def test_second_order_effects_need_no_table_of_all_pairs_of_states():
+    # A made-up chain of 70 channels, each followed by every other: 4,900 states, whose square takes 190 MB.
+    channels = [f"ch{i}" for i in range(70)]
+    pairs = [(a, b) for a in channels for b in channels]
+    moves = [(START_STATE, f"{START_STATE}{models.PAIR_SEP}{a}", 1) for a in channels]
+    moves += [(f"{START_STATE}{models.PAIR_SEP}{a}", models.PAIR_SEP.join((a, b)), 1) for a, b in pairs]
+    for k, (a, b) in enumerate(pairs):
+        moves += [(models.PAIR_SEP.join((a, b)), models.PAIR_SEP.join((b, channels[(k * 7 + i) % 70])), 2 + i) for i in range(3)]
+        moves += [(models.PAIR_SEP.join((a, b)), "(conversion)", 1 + k % 3), (models.PAIR_SEP.join((a, b)), "(null)", 1)]
+    frame = pd.DataFrame(moves, columns=["from_state", "to_state", "moves"])
+    tracemalloc.start()
+    got = models.second_order_effects(frame, 0, 35).set_index("channel")["removal_effect"]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60_000_000
+    assert len(got) == 2 and got.between(0, 1).all()
+
+
+def test_tasks_that_share_the_channels_find_the_same_credit(spark):
+    df = spark.createDataFrame([(p, True) for p in PATHS] + [(["A"], False), (["B", "A"], False)], "steps array<string>, converted boolean")
+    shared, alone = ({r["channel"]: r for r in models.pair_removal(df, tasks).collect()} for tasks in (2, 1))
+    assert set(shared) == set(alone) == {"A", "B", "C"}
+    for channel, row in alone.items():
+        assert shared[channel]["attributed"] == pytest.approx(row["attributed"], abs=1e-9)
+    assert sum(r["attributed"] for r in shared.values()) == pytest.approx(len(PATHS))
+
+
 def auc(labels, scores):
     pos = [s for y, s in zip(labels, scores) if y]
     neg = [s for y, s in zip(labels, scores) if not y]
