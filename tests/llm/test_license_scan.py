@@ -3,6 +3,8 @@
 import random
 import re
 
+import pytest
+
 from touchline.llm import license_scan as ls
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -99,6 +101,13 @@ def test_each_template_sets_its_own_share_and_names(spark):
     assert found == {(1, "most", 0.8), (2, "most", 1.0), (2, "whole", 1.0), (2, "named", 1.0)}
 
 
+def test_words_are_counted_over_all_texts(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "Licensed under CC BY-NC 3.0"), (2, "nothing")], "doc_id long, text string")
+    monkeypatch.setattr(type(docs), "sample", lambda *args, **kw: pytest.fail("only some of the texts were counted"))
+    found = ls.template_matches(docs, spark.createDataFrame(list(ls.TEMPLATES), ls.TEMPLATE_SCHEMA))
+    assert [(r.doc_id, r.label) for r in found.collect()] == [(1, "cc-by-nc")]
+
+
 def test_many_templates_are_matched_in_turns(spark, monkeypatch):
     monkeypatch.setattr(ls, "TEMPLATES_A_TURN", 2)
     docs = spark.createDataFrame([(1, "\n".join(t[1] for t in ls.TEMPLATES))], "doc_id long, text string")

@@ -3,8 +3,8 @@
 Templates are found by an exact set-similarity join. A passage is a window of
 as many words as the template has, wherever lines break. It matches when it
 holds at least the template's share of its different words, and the template's
-names word for word. Words are ordered from the rarest in a sample of
-the corpus to the most frequent. A matching window must hold one of the template's few
+names word for word. Words are ordered from the rarest in the corpus to
+the most frequent. A matching window must hold one of the template's few
 rarest words (prefix filter), and enough template words must stand within a
 window's length of that word (length and positional filter); only windows
 around such places are compared in full. All steps are Spark SQL expressions
@@ -109,9 +109,7 @@ def _matches_of_turn(docs: DataFrame, held: list[Row]) -> DataFrame:
 
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.split(plain_words(F.col("text")), " ").alias("words"))
     # The outer form of explode keeps Spark from splitting every text twice, to drop empty arrays first.
-    # A sample will do here: the order of the words decides how many places are compared, not which match.
-    sample = docs.sample(0.05, seed=1).select(F.explode_outer(F.split(plain_words(F.col("text")), " ")).alias("word"))
-    counts = sample.where(F.col("word").isin(vocabulary)).groupBy("word").count()
+    counts = texts.select(F.explode_outer("words").alias("word")).where(F.col("word").isin(vocabulary)).groupBy("word").count()
     seen = {row["word"]: row["count"] for row in counts.collect()}
 
     rows = []
