@@ -1,15 +1,10 @@
 """Visits: a visitor's hits split wherever 30 idle minutes pass.
 
 A hit joins the current visit when it comes less than ``gap_ms`` after the
-visitor's previous hit, else it starts a new one. Like journey numbering,
-this avoids one window over a whole visitor: time is cut into buckets one gap
-wide, so the previous hit of a bucket's first hit can only lie in the same
-bucket or in the bucket just before it (any earlier hit is a gap or more
-away). The first hit of each bucket looks up the latest hit of the previous
-bucket by an equi-join on (visitor, bucket - 1); visit numbers are then a
-running count of visit starts, taken bucket-level first and within buckets
-second. Visit numbers only need to be distinct and increasing per visitor,
-so hits tied on time may each count as a start without harm.
+visitor's previous hit, else it starts a new one. Time is cut into buckets one
+gap wide, so all hits of a bucket are in one visit. Hits are summed up by
+visitor and bucket where they lie, and only these sums are moved and joined to
+visits.
 """
 
 from __future__ import annotations
@@ -24,37 +19,11 @@ DEFAULT_GAP_MS = 1_800_000
 def sessionize(hits: DataFrame, gap_ms: int = DEFAULT_GAP_MS, key: str = "ClientID") -> DataFrame:
     """One row per visit: key, start_ms, last_ms, hits (repeats counted)."""
     ts = F.col("HitTimeStamp")
-    t = hits.where(F.col(key).isNotNull() & ts.isNotNull()).select(key, "HitTimeStamp").withColumn(
-        "_b", F.floor(ts / F.lit(gap_ms))
+    timed = hits.where(F.col(key).isNotNull() & ts.isNotNull())
+    buckets = timed.groupBy(key, F.floor(ts / F.lit(gap_ms)).alias("_bucket")).agg(
+        F.min(ts).alias("start_ms"), F.max(ts).alias("last_ms"), F.count(F.lit(1)).alias("hits")
     )
-    buckets = t.groupBy(key, "_b").agg(F.max("HitTimeStamp").alias("_last"), F.min("HitTimeStamp").alias("_first"))
-    prev = buckets.select(key, (F.col("_b") + 1).alias("_b"), F.col("_last").alias("_prev_last"))
-    # A bucket's first hit starts a visit unless the previous bucket's last hit is close.
-    first_starts = buckets.join(prev, [key, "_b"], "left").select(
-        key,
-        "_b",
-        (F.col("_prev_last").isNull() | (F.col("_first") - F.col("_prev_last") >= F.lit(gap_ms))).cast("long").alias("_first_starts"),
-    )
-    # Range frames over the time make hits tied on time share every value, so the
-    # result does not depend on how a sort orders them.
-    local = Window.partitionBy(key, "_b").orderBy("HitTimeStamp")
-    flagged = t.withColumn("_prev", F.max("HitTimeStamp").over(local.rangeBetween(Window.unboundedPreceding, -1)))
-    flagged = flagged.join(first_starts, [key, "_b"]).withColumn(
-        "_start",
-        F.when(F.col("_prev").isNull(), F.col("_first_starts")).otherwise(
-            (ts - F.col("_prev") >= F.lit(gap_ms)).cast("long")
-        ),
-    )
-    per_bucket = flagged.groupBy(key, "_b").agg(F.sum("_start").alias("_starts"))
-    earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(key, "_b", F.coalesce(F.sum("_starts").over(earlier), F.lit(0)).alias("_offset"))
-    upto = local.rangeBetween(Window.unboundedPreceding, 0)
-    numbered = flagged.join(offsets, [key, "_b"]).withColumn("_visit", F.col("_offset") + F.sum("_start").over(upto))
-    return numbered.groupBy(key, "_visit").agg(
-        F.min("HitTimeStamp").alias("start_ms"),
-        F.max("HitTimeStamp").alias("last_ms"),
-        F.count(F.lit(1)).alias("hits"),
-    ).drop("_visit")
+    return join_visits(buckets.drop("_bucket"), gap_ms, key)
 
 
 def join_visits(visits: DataFrame, gap_ms: int = DEFAULT_GAP_MS, key: str = "ClientID") -> DataFrame:
