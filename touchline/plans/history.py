@@ -15,6 +15,8 @@ from touchline.sources import hits as hit_io
 
 HIT_COLUMNS = hit_io.HIT_SCHEMA.fieldNames()
 FAR_FUTURE_MS = 253402300800000  # 10000-01-01, after every hit
+# Visitors with more hits than this in a project have their journeys spread over many tasks.
+LONG_JOURNEY = 20_000
 
 
 def split_exports(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -37,12 +39,16 @@ def first_deliveries(rows: DataFrame, columns: list[str]) -> DataFrame:
 def merge_exports(usable: DataFrame) -> DataFrame:
     """Every usable hit once: current hits by id, then archived ones that no current hit equals."""
     current = first_deliveries(usable.where("origin = 'hits'"), HIT_COLUMNS).withColumn("origin", F.lit("hits"))
-    known = current.select(*[F.col(c).alias(f"_{c}") for c in OVERLAP_KEYS]).distinct()
-    same = F.lit(True)
-    for c in OVERLAP_KEYS:
-        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
-    archived = usable.where("origin = 'hit_archive'").select(*HIT_COLUMNS).distinct().join(known, same, "left_anti")
-    return current.unionByName(archived.select(F.lit(None).cast("long").alias("hit_id"), "*", F.lit("hit_archive").alias("origin")))
+    archived = usable.where("origin = 'hit_archive'").select(*HIT_COLUMNS)
+    # Equal hits have equal times, so only current hits of the archive's period can be in it.
+    first, last = (archived.agg(end("HitTimeStamp")).scalar() for end in (F.min, F.max))
+    known = current.where(F.col("HitTimeStamp").between(first, last)).select(*OVERLAP_KEYS)
+    others = [c for c in HIT_COLUMNS if c not in OVERLAP_KEYS]
+    both = archived.select(*OVERLAP_KEYS, F.struct(*others).alias("_rest")).unionByName(known, allowMissingColumns=True)
+    # One grouping drops the known hits and the archive's own repeats.
+    found = both.groupBy(*OVERLAP_KEYS).agg(F.collect_set("_rest").alias("_rests"), F.count_if(F.col("_rest").isNull()).alias("_known"))
+    archived = found.where("_known = 0").select(*OVERLAP_KEYS, F.explode("_rests").alias("_rest")).select(*OVERLAP_KEYS, "_rest.*")
+    return current.unionByName(archived.select(F.lit(None).cast("long").alias("hit_id"), *HIT_COLUMNS, F.lit("hit_archive").alias("origin")))
 
 
 def write_history(spark: SparkSession, data_dir: str, history_path: str, set_aside_path: str) -> None:
@@ -68,22 +74,58 @@ def daily_credit(history: DataFrame, lookback: str = DEFAULT_LOOKBACK) -> DataFr
     hits = history.where(F.col("HitTimeStamp") >= F.lit(day_start_ms(lookback))).select(
         "ProjectID", "ClientID", "HitTimeStamp", channel_col(strict=True).alias("channel"), F.coalesce("goal", F.lit(TRANSIT_GOAL)).alias("target")
     )
+    # Visitors are counted by a hash. Should a short journey share that of a long one, it is only spread as well.
+    visitor = F.xxhash64("ProjectID", "ClientID").alias("_visitor")
+    long = F.broadcast(hits.groupBy(visitor).agg(F.count(F.lit(1)).alias("_hits")).where(F.col("_hits") > LONG_JOURNEY).select("_visitor"))
+    hits = hits.select("*", visitor)
+    short, spread = (hits.join(long, "_visitor", how).drop("_visitor") for how in ("left_anti", "left_semi"))
+    shares = _path_shares(_numbered_together(short)).unionByName(_path_shares(_numbered_apart(spread, day_start_ms(lookback))))
+    return shares.groupBy("ProjectID", "goal", utc_day(F.col("closed_at")).alias("day"), "channel").agg(
+        F.count_if("opens").alias("first_touch"),
+        F.count_if("closes").alias("last_touch"),
+        F.sum(F.col("own") / F.col("size")).alias("linear"),
+        F.count_if(F.col("own") > F.col("closes").cast("int")).alias("assisted"),
+    )
+
+
+JOURNEY_KEYS = ("ProjectID", "target", "ClientID")
+
+
+def _numbered_together(hits: DataFrame) -> DataFrame:
+    """Journeys per goal of visitors whose hits fit one task: they are moved once and copied for each goal only there."""
+    target, transit = F.col("target"), F.col("target") == TRANSIT_GOAL
+    reached = F.collect_set(F.when(~transit, target)).over(Window.partitionBy("ProjectID", "ClientID"))
+    touches = hits.withColumn("_reached", reached).select(
+        "ProjectID",
+        "ClientID",
+        "HitTimeStamp",
+        "channel",
+        (~transit).alias("is_conversion"),
+        F.explode(F.when(transit, F.col("_reached")).otherwise(F.array(target))).alias("target"),
+    )
+    return journeys.number_short_journeys(touches, JOURNEY_KEYS)
+
+
+def _numbered_apart(hits: DataFrame, start_ms: int) -> DataFrame:
+    """The same for visitors with so many hits that their journeys are spread over tasks."""
     conversions = hits.where(F.col("target") != TRANSIT_GOAL).withColumn("is_conversion", F.lit(True))
     reached = conversions.select("ProjectID", "ClientID", "target").distinct()
     transit = hits.where(F.col("target") == TRANSIT_GOAL).drop("target").join(reached, ["ProjectID", "ClientID"])
     touches = conversions.unionByName(transit.withColumn("is_conversion", F.lit(False)))
-    keys = ("ProjectID", "target", "ClientID")
-    numbered = journeys.number_journeys(touches, day_start_ms(lookback), FAR_FUTURE_MS, keys=keys, spread=True)
-    # One row per path and channel: a path's steps are never copied for each of its channels.
-    parts = numbered.groupBy(*keys, "path_no", "channel").agg(
+    return journeys.number_journeys(touches, start_ms, FAR_FUTURE_MS, keys=JOURNEY_KEYS, spread=True)
+
+
+def _path_shares(numbered: DataFrame) -> DataFrame:
+    """One row per converting path and channel: a path's steps are never copied for each of its channels."""
+    parts = numbered.groupBy(*JOURNEY_KEYS, "path_no", "channel").agg(
         F.count(F.lit(1)).alias("own"),
         F.min("step").alias("first"),
         F.max("step").alias("last"),
         F.max("is_conversion").alias("converts"),
         F.max("HitTimeStamp").alias("at"),
     )
-    path = Window.partitionBy(*keys, "path_no")
-    shares = parts.select(
+    path = Window.partitionBy(*JOURNEY_KEYS, "path_no")
+    return parts.select(
         "ProjectID",
         F.col("target").alias("goal"),
         "channel",
@@ -94,12 +136,6 @@ def daily_credit(history: DataFrame, lookback: str = DEFAULT_LOOKBACK) -> DataFr
         F.max("converts").over(path).alias("converted"),
         F.max("at").over(path).alias("closed_at"),
     ).where("converted")
-    return shares.groupBy("ProjectID", "goal", utc_day(F.col("closed_at")).alias("day"), "channel").agg(
-        F.count_if("opens").alias("first_touch"),
-        F.count_if("closes").alias("last_touch"),
-        F.sum(F.col("own") / F.col("size")).alias("linear"),
-        F.count_if(F.col("own") > F.col("closes").cast("int")).alias("assisted"),
-    )
 
 
 def channel_credit_daily(spark: SparkSession, data_dir: str) -> DataFrame:
