@@ -84,3 +84,28 @@ def test_crowded_lists_favour_pairs_of_shingles():
     quiet = [(size, 100, 0) for size in range(6, 300)]
     crowded = [(size, 100, 10_000_000) for size in range(6, 300)]
     assert similar_sets.small_set_limit(quiet, 85) < similar_sets.small_set_limit(crowded, 85)
+
+
+def test_near_copies_below_the_limit_are_not_listed_pair_by_pair(spark, monkeypatch):
+    rng = random.Random(8)
+    base = [f"w{k}" for k in range(500)]
+    texts = {}
+    for doc in range(60):
+        copy = list(base)
+        for k, place in enumerate(rng.sample(range(5, 495, 5), 6)):
+            copy[place] = f"own{doc}x{k}"
+        texts[doc] = " ".join(copy)
+    listed = []
+    candidate_pairs = similar_sets.candidate_pairs
+
+    def counted(*args):
+        pairs = candidate_pairs(*args)
+        listed.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(similar_sets, "candidate_pairs", counted)
+    monkeypatch.setattr(similar_sets, "TILE_SHINGLES", 10_000)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_sets.similar_documents(docs).collect()}
+    assert got == plain_components(texts)
+    assert 0 < sum(listed) < 10 * len(texts)

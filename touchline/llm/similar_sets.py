@@ -9,7 +9,10 @@ kinds of lists together cost least.
 
 Where sets meet, their sizes and parity sketches discard most pairs without
 reading a set: the bits in which two sketches differ never outnumber the
-shingles that only one of the sets holds. The survivors are compared in full.
+shingles that only one of the sets holds. The pairs that survive join documents
+to clusters, and every set is then sent to its cluster once and compared there
+in full. Near copies that are not quite similar enough are thus never listed
+pair by pair, however many there are.
 """
 
 from __future__ import annotations
@@ -32,8 +35,12 @@ PERCENT = 85
 LOAD_BITS = 20
 # Every list entry carries a sketch of this many bits; a set's own sketch grows with its size.
 ENTRY_BITS = 256
+# Up to this many differing bits it tells different sets apart, which differ in about half of them.
+SHARP_BITS = 3 * ENTRY_BITS // 8
 # Longer lists are split in tiles of about this many sets, compared tile by tile.
 TILE = 1024
+# Clusters with more shingles than this are split in tiles as well, when their sets are compared.
+TILE_SHINGLES = 1 << 20
 # Comparing two list entries costs this share of writing and sorting one.
 COMPARISON = 0.02
 # Sets above this size always use single shingles, since they have thousands of pairs.
@@ -225,7 +232,8 @@ def allowed_pairs(members: dict[str, np.ndarray], percent: int, forest: bool) ->
     With ``forest`` only so many that they connect the same members: at most
     one less than a group has.
     """
-    order = np.lexsort((members["size"], members["group"]))
+    # In one order for all lists, so that lists with the same members name the same pairs.
+    order = np.lexsort((members["node"], members["size"], members["group"]))
     group, node, size, small, tile, held, sketch = (
         members[n][order] for n in ("group", "node", "size", "small", "tile", "class", "short")
     )
@@ -265,18 +273,23 @@ def allowed_pairs(members: dict[str, np.ndarray], percent: int, forest: bool) ->
     return np.minimum(node[a], node[b]), np.maximum(node[a], node[b])
 
 
+def in_tiles(members: DataFrame) -> DataFrame:
+    """Every member once for each pair ``low``, ``high`` of its group's ``tiles`` that holds its ``own``."""
+    members = members.withColumn("own", F.pmod(F.xxhash64("node"), F.col("tiles")))
+    members = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
+    return members.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
+
+
 def candidate_pairs(entries: DataFrame, percent: int, forest: bool) -> DataFrame:
     """Distinct pairs ``a`` < ``b`` of nodes that meet in a list and may be similar.
 
     ``entries`` has a row for each list (``key``, ``held`` sets) and set in it:
     ``node``, ``size``, ``small``, ``class`` and its ``short`` sketch.
     """
-    tiles = entries.withColumn("tiles", F.ceil(F.col("held") / TILE))
-    tiles = tiles.withColumn("own", F.pmod(F.xxhash64("node"), F.col("tiles")))
-    tiles = tiles.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
     tile = F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2)
     lists = (
-        tiles.groupBy("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+        in_tiles(entries.withColumn("tiles", F.ceil(F.col("held") / TILE)))
+        .groupBy("key", "low", "high")
         .agg(F.collect_list(F.struct("node", "size", "small", "class", "short", tile.alias("tile"))).alias("members"))
         .where(F.size("members") > 1)
         .select("members")
@@ -306,25 +319,61 @@ def _ends(pairs: DataFrame, of: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def sketched_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose whole sketches still allow them to be similar."""
+    """The pairs whose whole sketches still allow them to be similar.
+
+    Where the short sketches told enough, their verdict stands. A stricter one
+    would part near copies that every list then has to name pair by pair.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             limits = differing(batch["a_n_shingles"].to_numpy() + batch["b_n_shingles"].to_numpy(), percent)
-            near = np.zeros(batch.num_rows, bool)
-            for k, (x, y, most) in enumerate(zip(batch["a_sketch"], batch["b_sketch"], limits)):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+            near = limits <= SHARP_BITS
+            for k in np.flatnonzero(~near).tolist():
+                x, y = (np.frombuffer(batch[c][k].as_buffer(), np.uint64) for c in ("a_sketch", "b_sketch"))
                 width = min(len(x), len(y))
                 # The halves of a longer sketch fold into the sketch with half as many bits.
                 x, y = (np.bitwise_xor.reduce(v.reshape(-1, width), axis=0) for v in (x, y))
-                near[k] = np.bitwise_count(x ^ y).sum() <= most
+                near[k] = np.bitwise_count(x ^ y).sum() <= limits[k]
             yield batch.select(["a", "b"]).filter(pa.array(near))
 
     return _ends(pairs, sets, ["n_shingles", "sketch"]).mapInArrow(compare, "a long, b long")
 
 
-def similar_pairs(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs whose sets are similar, with ``shared`` shingles; sets are built anew from the texts of these documents only."""
+def spanning_links(hashes: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of similar sets, at most one less than there are sets, that connect all sets which similar ones connect.
+
+    Set ``k`` holds the distinct ``hashes`` from ``first[k]`` to ``first[k + 1]`` and isn't empty.
+    """
+    sizes = np.diff(first)
+    values, codes = np.unique(hashes, return_inverse=True)
+    tree = np.arange(len(sizes))
+    unread = np.ones(len(sizes), bool)
+    found = [(tree[:0], tree[:0])]
+    while True:
+        # Sets of the largest tree need no reading: those outside are compared with all of them.
+        wanted = np.flatnonzero(unread & (tree != np.bincount(tree).argmax()))
+        if not len(wanted):
+            break
+        one = wanted[0]
+        unread[one] = False
+        held = np.zeros(len(values), np.int64)
+        held[codes[first[one] : first[one + 1]]] = 1
+        shared = np.add.reduceat(held[codes], first[:-1])
+        similar = 100 * shared >= percent * (sizes + sizes[one] - shared)
+        near = np.flatnonzero(similar & (tree != tree[one]))
+        joined, place = np.unique(tree[near], return_index=True)
+        found.append((np.full(len(joined), one), near[place]))
+        tree[np.isin(tree, joined)] = tree[one]
+    return tuple(np.concatenate([pair[k] for pair in found]) for k in (0, 1))
+
+
+def similar_links(docs: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of similar documents that connect all those of a cluster which similar ones connect.
+
+    ``clusters`` has the ``root`` of each ``node`` and the ``tiles`` its cluster
+    is split in. Sets are built anew from the texts of these documents only.
+    """
 
     def build():
         def work(part: pa.RecordBatch) -> pa.RecordBatch:
@@ -335,20 +384,21 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shared = np.zeros(batch.num_rows, np.int64)
-            total = np.zeros(batch.num_rows, np.int64)
-            for k, ends in enumerate(zip(batch["a_held"], batch["b_held"])):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in ends)
-                both = np.sort(np.concatenate([x, y]), kind="stable")
-                shared[k] = np.count_nonzero(both[1:] == both[:-1])
-                total[k] = len(both)
-            found = pa.record_batch({"a": batch["a"], "b": batch["b"], "shared": shared})
-            yield found.filter(pa.array(100 * shared >= percent * (total - shared)))
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-    sets = map_texts(texts, ["doc_id", "text"], build, "node long, held binary")
-    return _ends(pairs, sets, ["held"]).mapInArrow(compare, "a long, b long, shared long")
+            found = [(np.zeros(0, np.int64),) * 2]
+            for members in batch["members"]:
+                node = members.values.field("node").to_numpy()
+                held = [np.frombuffer(v.as_buffer(), np.uint64) for v in members.values.field("held")]
+                first = np.concatenate([[0], np.cumsum([len(v) for v in held])])
+                a, b = spanning_links(np.concatenate(held), first, percent)
+                found.append((node[a], node[b]))
+            a, b = (np.concatenate([pair[k] for pair in found]) for k in (0, 1))
+            yield pa.record_batch({"a": a, "b": b})
+
+    texts = docs.select("doc_id", "text").join(clusters.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+    sets = map_texts(texts, ["doc_id", "text"], build, "node long, held binary").where(F.length("held") > 0)
+    groups = in_tiles(sets.join(clusters, "node")).groupBy("root", "low", "high")
+    members = groups.agg(F.collect_list(F.struct("node", "held")).alias("members")).select("members")
+    return members.mapInArrow(compare, "a long, b long")
 
 
 def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -377,17 +427,18 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     short = sets.select("node", F.col("n_shingles").alias("size"), "short")
     entries = entries.join(shared, "key").join(short, "node").checkpoint()
 
-    def links(classed: DataFrame, forest: bool) -> DataFrame:
-        pairs = sketched_pairs(candidate_pairs(classed, percent, forest), sets, percent).checkpoint()
-        return similar_pairs(docs, pairs, words, percent).select("a", "b").checkpoint()
+    def near(classed: DataFrame, forest: bool) -> DataFrame:
+        return sketched_pairs(candidate_pairs(classed, percent, forest), sets, percent).checkpoint()
 
-    # First as many pairs as would connect each list, then all that are still apart.
-    found = links(entries.withColumn("class", F.col("node")), True)
+    # First as many pairs as would connect each list, then all that are still in different clusters.
+    found = near(entries.withColumn("class", F.col("node")), True)
     classes = connected_components(found).checkpoint()
     root = F.coalesce("root", "node").alias("class")
     classed = entries.join(classes, "node", "left").select(*entries.columns, root)
-    found = found.unionByName(links(classed, False))
-    roots = connected_components(found)
+    clusters = connected_components(found.unionByName(near(classed, False))).checkpoint()
+    held = marks.select(F.col("doc_id").alias("node"), "n_shingles").join(clusters, "node").groupBy("root")
+    tiles = held.agg(F.ceil(F.sum("n_shingles") / TILE_SHINGLES).alias("tiles"))
+    roots = connected_components(similar_links(docs, clusters.join(tiles, "root"), words, percent))
     named = sets.join(roots, "node", "left").select(*[F.col(c).alias(f"_{c}") for c in identity], F.coalesce("root", "node").alias("component"))
     same = [F.col(c) == F.col(f"_{c}") for c in identity]
     return marks.join(named, reduce(Column.__and__, same), "left").select(
